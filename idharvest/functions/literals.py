@@ -1,22 +1,38 @@
-"""Required literals of a regular expression, used as cheap pre-filters.
+"""Required parts of a regular expression, used as cheap pre-filters.
 
 A rule's regex runs on every segment, yet most segments hold no match. When
-every match of a pattern must contain some plain substring, `contains` rejects
-hopeless segments far faster than the regex engine. The analysis here is
-deliberately conservative: it only looks at the top-level sequence of the
-pattern and gives up on anything it does not understand, so a returned literal
-is always required. An empty result means "no pre-filter".
+every match of a pattern must contain some plain substring, `contains`
+rejects hopeless segments far faster than the regex engine; when it must
+contain a run of adjacent characters from known classes (such as an upper-case
+letter followed by a digit), a regex of just that run is still much cheaper
+than the full pattern with its look-arounds and alternatives.
+
+The analysis is deliberately conservative: it only looks at the top-level
+sequence of the pattern and stops at anything it does not understand, so
+every part it returns is required. An empty result means "no pre-filter".
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that stand for themselves at the top level of a Java regex.
 _PLAIN = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_:-/@=',;<>!%&#~ \"")
-# Escapes of punctuation that stand for the character itself.
+# Escaped punctuation that stands for the character itself.
 _ESCAPED_PLAIN = set(".:-/@=',;<>!%&#~ \"()[]{}*+?|^$\\_")
+# Escapes of predefined character classes.
+_CLASS_ESCAPES = set("dDwWsS")
+# Zero-width group openings: they constrain the context but consume nothing.
+_LOOKAROUND = ("(?<!", "(?<=", "(?=", "(?!")
+
+
+@dataclass(frozen=True)
+class _Atom:
+    source: str  # regex text matching exactly one character
+    char: str | None  # the character itself when the atom is a plain literal
 
 
 def _skip_class(p: str, i: int) -> int:
@@ -70,87 +86,27 @@ def _skip_group(p: str, i: int) -> int:
     raise ValueError("unbalanced group")
 
 
-def _quantifier(p: str, i: int) -> tuple[int, int]:
-    """(minimum repetitions, index after the quantifier) of the quantifier at p[i], if any."""
+def _quantifier(p: str, i: int) -> tuple[int, bool, int]:
+    """(minimum, exact, index after) of the quantifier at p[i]; (1, True, i) when there is none."""
     if i >= len(p):
-        return 1, i
+        return 1, True, i
     c = p[i]
     if c in "?*+":
-        lo = 0 if c in "?*" else 1
-        j = i + 1
+        lo, exact, j = (0 if c in "?*" else 1), False, i + 1
     elif c == "{":
         close = p.find("}", i)
         if close < 0:
             raise ValueError("unbalanced quantifier")
         body = p[i + 1 : close]
-        lo = int(body.split(",")[0])
+        parts = body.split(",")
+        lo = int(parts[0])
+        exact = len(parts) == 1 or (parts[1] != "" and int(parts[1]) == lo)
         j = close + 1
     else:
-        return 1, i
+        return 1, True, i
     if j < len(p) and p[j] in "?+":
         j += 1
-    return lo, j
-
-
-def required_literals(pattern: str) -> tuple[list[str], bool]:
-    """Plain substrings that every match of `pattern` contains, and whether they are case-insensitive.
-
-    Only literals of two or more characters are returned.
-    """
-    p = pattern
-    i = 0
-    folded = False
-    if p.startswith("(?i)"):
-        folded = True
-        i = 4
-    runs: list[str] = []
-    run = ""
-    try:
-        while i < len(p):
-            c = p[i]
-            char: str | None = None
-            if c == "\\":
-                if i + 1 >= len(p):
-                    break
-                e = p[i + 1]
-                if e == "Q" or e == "E":
-                    return [], folded
-                char = e if e in _ESCAPED_PLAIN else None
-                nxt = i + 2
-            elif c == "[":
-                nxt = _skip_class(p, i)
-            elif c == "(":
-                if p.startswith("(?", i) and not p.startswith(("(?:", "(?<!", "(?<=", "(?=", "(?!", "(?>"), i):
-                    # An inline flag group changes how what follows matches: stop here.
-                    break
-                nxt = _skip_group(p, i)
-            elif c == "|":
-                return [], folded
-            elif c in ".^$":
-                nxt = i + 1
-            elif c in _PLAIN:
-                char = c
-                nxt = i + 1
-            else:
-                break
-            lo, after = _quantifier(p, nxt)
-            if char is not None and after == nxt:
-                run += char
-            else:
-                if run:
-                    runs.append(run)
-                run = ""
-                if char is not None and lo >= 1:
-                    runs.append(char)
-            i = after
-        if run:
-            runs.append(run)
-    except (ValueError, IndexError):
-        return [], folded
-    if _has_top_level_alternation(p):
-        return [], folded
-    lits = [r.lower() if folded else r for r in runs if len(r) >= 2]
-    return lits, folded
+    return lo, exact, j
 
 
 def _has_top_level_alternation(p: str) -> bool:
@@ -161,16 +117,10 @@ def _has_top_level_alternation(p: str) -> bool:
             j += 2
             continue
         if c == "[":
-            try:
-                j = _skip_class(p, j)
-            except ValueError:
-                return True
+            j = _skip_class(p, j)
             continue
         if c == "(":
-            try:
-                j = _skip_group(p, j)
-            except ValueError:
-                return True
+            j = _skip_group(p, j)
             continue
         if c == "|":
             return True
@@ -178,14 +128,139 @@ def _has_top_level_alternation(p: str) -> bool:
     return False
 
 
+def _top_level(p: str, i: int):
+    """Yield (atom or None, minimum, exact) for each top-level element from p[i] on.
+
+    None stands for an element that is not a single-character atom (a group,
+    an anchor, a look-around); it separates runs of atoms.
+    """
+    while i < len(p):
+        c = p[i]
+        atom: _Atom | None = None
+        if c == "\\":
+            if i + 1 >= len(p):
+                return
+            e = p[i + 1]
+            if e in "QE":
+                return
+            if e in _ESCAPED_PLAIN:
+                atom = _Atom(p[i : i + 2], e)
+            elif e in _CLASS_ESCAPES:
+                atom = _Atom(p[i : i + 2], None)
+            elif e in "bBAzZG":
+                atom = None
+            else:
+                return
+            nxt = i + 2
+        elif c == "[":
+            nxt = _skip_class(p, i)
+            atom = _Atom(p[i:nxt], None)
+        elif c == "(":
+            if p.startswith("(?", i) and not p.startswith(("(?:", "(?>") + _LOOKAROUND, i):
+                # An inline flag group changes how what follows matches: stop here.
+                return
+            nxt = _skip_group(p, i)
+        elif c in "^$":
+            nxt = i + 1
+        elif c == ".":
+            nxt = i + 1
+            atom = _Atom(".", None)
+        elif c in _PLAIN:
+            nxt = i + 1
+            atom = _Atom(("\\" + c) if not c.isalnum() and c != "_" else c, c)
+        else:
+            return
+        lo, exact, after = _quantifier(p, nxt)
+        yield atom, lo, exact
+        i = after
+
+
+@dataclass(frozen=True)
+class RequiredParts:
+    """Substrings and character runs that every match contains."""
+
+    literals: tuple[str, ...]
+    runs: tuple[str, ...]
+    folded: bool
+
+
+def required_parts(pattern: str) -> RequiredParts:
+    """Required literals (two characters or more) and required runs of character classes."""
+    folded = pattern.startswith("(?i)")
+    start = 4 if folded else 0
+    try:
+        if _has_top_level_alternation(pattern):
+            return RequiredParts((), (), folded)
+        elements = list(_top_level(pattern, start))
+    except (ValueError, IndexError):
+        return RequiredParts((), (), folded)
+    literals: list[str] = []
+    runs: list[str] = []
+    lit = ""
+    chain: list[_Atom] = []
+
+    def close_lit():
+        nonlocal lit
+        if len(lit) >= 2:
+            literals.append(lit)
+        lit = ""
+
+    def close_chain():
+        nonlocal chain
+        if len(chain) >= 2 and any(a.char is None for a in chain):
+            runs.append("".join(a.source for a in chain))
+        chain = []
+
+    for atom, lo, exact in elements:
+        if atom is None or lo == 0:
+            close_lit()
+            close_chain()
+            continue
+        if exact:
+            chain.extend([atom] * lo)
+            if atom.char is not None:
+                lit += atom.char * lo
+            else:
+                close_lit()
+            continue
+        # A repeated atom: its first `lo` copies extend what came before, its
+        # last copy starts what comes after.
+        chain.extend([atom] * lo)
+        if atom.char is not None:
+            lit += atom.char * lo
+        close_lit()
+        close_chain()
+        chain = [atom]
+        if atom.char is not None:
+            lit = atom.char
+    close_lit()
+    close_chain()
+    if folded:
+        literals = [s.lower() for s in literals]
+    return RequiredParts(tuple(literals), tuple(runs), folded)
+
+
+def required_literals(pattern: str) -> tuple[list[str], bool]:
+    """Plain substrings (two characters or more) that every match contains, and whether case is folded."""
+    parts = required_parts(pattern)
+    return list(parts.literals), parts.folded
+
+
 def literal_guard(segment: Column, pattern: str) -> Column | None:
-    """A cheap condition that holds for every segment in which `pattern` can match, or None."""
-    lits, folded = required_literals(pattern)
-    if not lits:
-        return None
-    subject = F.lower(segment) if folded else segment
+    """A cheap condition that holds for every segment in which `pattern` can match, or None.
+
+    Literals are tested with `contains` (on the lower-cased text for a
+    case-insensitive pattern, which can only widen the test); when there is no
+    literal, the longest required run of character classes is tested with a
+    small regex carrying the pattern's case flag.
+    """
+    parts = required_parts(pattern)
+    subject = F.lower(segment) if parts.folded else segment
     cond = None
-    for lit in lits:
+    for lit in parts.literals:
         term = subject.contains(lit)
         cond = term if cond is None else (cond & term)
+    if cond is None and parts.runs:
+        run = max(parts.runs, key=len)
+        cond = segment.rlike(("(?i)" if parts.folded else "") + run)
     return cond

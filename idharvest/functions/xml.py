@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from idharvest.functions.text import decode_xml_entities, strip_markup
 
-# Elements inside a citation that list other works and so hold PMIDs that are
-# not the citation's own.
-CITED_WORKS = r"(?s)<CommentsCorrectionsList\b.*?</CommentsCorrectionsList>|<CommentsCorrections\b.*?</CommentsCorrections>"
-
-# The citation element and the own PMID as its child.
-MEDLINE_CITATION = r"(?s)<MedlineCitation\b.*?(?:</MedlineCitation>|\z)"
-OWN_PMID = r"(?s)^<MedlineCitation\b[^>]*>.*?<PMID\b([^>]*)>([^<]*)</PMID>"
+# From the opening MedlineCitation tag to the first PMID element that comes
+# before any list of cited works and before the citation ends: the citation's
+# own PMID, which the MEDLINE format places first.
+OWN_PMID_HEAD = (
+    r"(?s)<MedlineCitation\b[^>]*>(?:(?!<CommentsCorrections|</MedlineCitation>).)*?<PMID\b[^>]*>[^<]*</PMID>"
+)
+PMID_AT_END = r"<PMID\b([^>]*)>([^<]*)</PMID>$"
 VERSION_ATTR = r"\bVersion\s*=\s*[\"']([^\"']*)[\"']"
 
 # Every AbstractText element, OtherAbstract included; group 1 is the raw
@@ -36,21 +36,24 @@ def is_delete(xml: Column) -> Column:
     return F.ltrim(xml).startswith("<DeleteCitation")
 
 
-def citation_element(xml: Column) -> Column:
-    """The MedlineCitation element with the lists of cited works removed, or '' when there is none."""
-    cit = F.regexp_extract(xml, MEDLINE_CITATION, 0)
-    return F.regexp_replace(cit, CITED_WORKS, "")
+def is_citation(xml: Column) -> Column:
+    """True when the record holds a MedlineCitation element."""
+    return xml.contains("<MedlineCitation")
+
+
+def own_pmid_element(xml: Column) -> Column:
+    """The raw text from the MedlineCitation tag through its own PMID element, or null when it has none."""
+    return F.regexp_substr(xml, F.lit(OWN_PMID_HEAD))
 
 
-def own_pmid(citation: Column) -> Column:
-    """Text of the citation's own PMID, or null when it has none."""
-    pmid = F.regexp_extract(citation, OWN_PMID, 2)
-    return F.when(citation.rlike(OWN_PMID), pmid)
+def own_pmid(head: Column) -> Column:
+    """Text of the own PMID, from `own_pmid_element`; null when there is none."""
+    return F.regexp_extract(head, PMID_AT_END, 2)
 
 
-def own_pmid_version(citation: Column) -> Column:
-    """Version attribute of the citation's own PMID, as an integer."""
-    attrs = F.regexp_extract(citation, OWN_PMID, 1)
+def own_pmid_version(head: Column) -> Column:
+    """Version attribute of the own PMID, from `own_pmid_element`, as an integer."""
+    attrs = F.regexp_extract(head, PMID_AT_END, 1)
     return F.regexp_extract(attrs, VERSION_ATTR, 1).try_cast("int")
 
 

@@ -97,10 +97,14 @@ def _hit_builder(rule_id: int, rule: Rule, seg: Column):
 
 
 def explode_segments(docs: DataFrame, segments_col: str = "segments") -> DataFrame:
-    """One row per non-empty segment, numbered from 1; empty pieces keep their number but give no row."""
+    """One row per non-empty segment, numbered from 1; empty pieces keep their number but give no row.
+
+    The outer variant of posexplode is used because the inner one makes the
+    optimizer add a `size(array) > 0` filter that computes the array twice.
+    """
     cols = [c for c in docs.columns if c != segments_col]
     return (
-        docs.select(*cols, F.posexplode(segments_col).alias("_pos", "segment"))
+        docs.select(*cols, F.posexplode_outer(segments_col).alias("_pos", "segment"))
         .where(F.col("segment") != "")
         .select(*cols, (F.col("_pos") + 1).alias("segment_no"), "segment")
     )
@@ -146,7 +150,17 @@ def find_matches(
             cond = cond & F.array_contains(F.col(gate_col), i)
         hits.append(F.coalesce(F.when(cond, F.transform(positions, to_hit)), F.array().cast(HIT_TYPE)))
     all_hits = F.flatten(F.array(*hits)) if hits else F.array().cast(HIT_TYPE)
-    out = step1.select(*base_cols, F.inline(all_hits))
+    # The hits are built in a projection of their own (generated code, the
+    # higher-order functions evaluated only where a rule matched), so that the
+    # generator below reads a plain column. The outer generator keeps the
+    # optimizer from inferring a `size(_hits) > 0` filter, which it would push
+    # below both projections and so run every regex twice; the null row it
+    # emits for a segment without hits is dropped right after.
+    out = (
+        step1.select(*base_cols, all_hits.alias("_hits"))
+        .select(*base_cols, F.inline_outer("_hits"))
+        .where(F.col("rule_id").isNotNull())
+    )
     if not keep_excluded:
         out = out.where(~F.col("excluded"))
     names = F.array(*[F.lit(r.name) for r in rules])

@@ -23,6 +23,7 @@ from idharvest.operators.extract import (
     keyword_rule_ids,
 )
 from idharvest.operators.rules import Rule
+from idharvest.session import spread
 from idharvest.sources.corpus import (
     Corpus,
     abstract_docs,
@@ -110,7 +111,7 @@ def article_docs(article_files: DataFrame, mode: str = "sentences") -> DataFrame
         segs = T.physical_lines(text)
     else:
         raise ValueError("mode must be 'sentences' or 'lines'")
-    return article_versions(article_files).select(
+    return spread(article_versions(article_files)).select(
         F.col("path").alias("source_path"), F.col("file_name").alias("publication"), "modified", segs.alias("segments")
     )
 
@@ -163,7 +164,7 @@ def abstract_matches(
     """
     if gate not in ("file", "publication", "none"):
         raise ValueError("gate must be 'file', 'publication' or 'none'")
-    docs = abstract_docs(corpus.citation_records, parts).select(
+    docs = abstract_docs(spread(corpus.citation_records), parts).select(
         "archive_id", "record_no", "publication", "year", T.abstract_lines(F.col("text")).alias("segments")
     )
     docs = docs.withColumn("_kw", keyword_rule_ids(F.col("segments"), rules))

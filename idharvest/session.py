@@ -57,3 +57,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int, bound: int | None = None) -
     """
     n = bound if bound is not None else df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster's cores when the input arrived in fewer partitions.
+
+    A large input scan already has more partitions than cores and is returned
+    unchanged; a small one (a table stored as a single row group, say) would
+    otherwise leave every core but one idle during the regex work.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

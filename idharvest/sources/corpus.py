@@ -111,22 +111,20 @@ def current_version_matches(matches: DataFrame, article_files: DataFrame, key_co
 def parsed_citations(citation_records: DataFrame) -> DataFrame:
     """Citation records with their own PMID and the raw content of their abstract parts.
 
-    Columns: archive_id, record_no, pmid (null without own PMID), parts,
-    year, and the citation element `citation`. DeleteCitation elements are
-    left out.
+    Columns: archive_id, record_no, pmid (null without own PMID), parts and
+    year. DeleteCitation elements and records without a MedlineCitation are
+    left out. Every field is read from the raw record in one regex pass.
     """
-    cit = X.citation_element(F.col("xml"))
+    xml = F.col("xml")
     return (
-        citation_records.where(~X.is_delete(F.col("xml")))
-        .select("archive_id", "record_no", cit.alias("citation"))
-        .where(F.col("citation") != "")
+        citation_records.where(X.is_citation(xml) & ~X.is_delete(xml))
+        .select("archive_id", "record_no", "xml", X.own_pmid_element(xml).alias("_head"))
         .select(
             "archive_id",
             "record_no",
-            "citation",
-            X.own_pmid(F.col("citation")).alias("pmid"),
-            X.abstract_parts(F.col("citation")).alias("parts"),
-            X.publication_year(F.col("citation")).alias("year"),
+            X.own_pmid(F.col("_head")).alias("pmid"),
+            X.abstract_parts(xml).alias("parts"),
+            X.publication_year(xml).alias("year"),
         )
     )
 
@@ -178,11 +176,9 @@ def read_abstracts(corpus: Corpus, parts: str = "last") -> DataFrame:
 def citations_without_pmid(corpus: Corpus) -> DataFrame:
     """Citation records whose MedlineCitation has no PMID child, with the count of other PMIDs."""
     xml = F.col("xml")
-    cit = X.citation_element(xml)
     recs = (
-        corpus.citation_records.where(~X.is_delete(xml))
-        .select("archive_id", "record_no", "xml", cit.alias("citation"))
-        .where((F.col("citation") != "") & X.own_pmid(F.col("citation")).isNull())
+        corpus.citation_records.where(X.is_citation(xml) & ~X.is_delete(xml))
+        .where(X.own_pmid_element(xml).isNull())
         .select("archive_id", "record_no", F.size(X.pmid_elements(xml)).cast("int").alias("cited_pmids"))
         .dropDuplicates(["archive_id", "record_no"])
     )
