@@ -233,3 +233,47 @@ def corpus_matches(
 def extraction_rows(matches: DataFrame) -> DataFrame:
     """The public match columns, in order."""
     return matches.select(*MATCH_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what `article_bodies` returns.
+ARTICLE_BODIES_SQL = """
+WITH newest AS (
+    SELECT path, max(modified) AS modified
+    FROM article_files
+    WHERE ends_with(path, '.txt') OR ends_with(path, '.xml')
+    GROUP BY path
+), docs AS (
+    SELECT DISTINCT a.path, a.file_name, a.text
+    FROM article_files AS a
+    JOIN newest AS n ON a.path = n.path AND a.modified = n.modified
+    WHERE a.text IS NOT NULL
+)
+SELECT path AS source_path,
+       file_name AS publication,
+       regexp_replace(coalesce(regexp_split_to_array(text, '====\\s(?:Body|Refs)')[2], ''), '\\r\\n|\\r|\\n', ' ', 'g') AS body
+FROM docs
+"""
+
+# Reference SQL stating what `article_physical_lines` returns.
+ARTICLE_PHYSICAL_LINES_SQL = """
+WITH newest AS (
+    SELECT path, max(modified) AS modified
+    FROM article_files
+    WHERE ends_with(path, '.txt') OR ends_with(path, '.xml')
+    GROUP BY path
+), docs AS (
+    SELECT DISTINCT a.path, a.file_name, a.text
+    FROM article_files AS a
+    JOIN newest AS n ON a.path = n.path AND a.modified = n.modified
+    WHERE a.text IS NOT NULL
+), lines AS (
+    SELECT path, file_name,
+           unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS segment,
+           unnest(generate_series(1, len(regexp_split_to_array(text, '\\r\\n|\\r|\\n')))) AS segment_no
+    FROM docs
+)
+SELECT path AS source_path, file_name AS publication, CAST(segment_no AS INTEGER) AS segment_no, segment
+FROM lines
+WHERE segment <> ''
+"""

@@ -184,3 +184,32 @@ def citations_without_pmid(corpus: Corpus) -> DataFrame:
     )
     arcs = corpus.abstract_archives.select("archive_id", "path")
     return recs.join(arcs, "archive_id", "left").select("archive_id", "record_no", "path", "cited_pmids")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what `scan_corpus` returns.
+SCAN_CORPUS_SQL = """
+SELECT DISTINCT path,
+       CASE WHEN ends_with(path, 'gz') THEN 'archive' ELSE 'article' END AS kind,
+       source
+FROM (
+    SELECT path, 'article_files' AS source FROM article_files
+    UNION ALL
+    SELECT path, 'abstract_archives' AS source FROM abstract_archives
+) AS listed
+WHERE ends_with(path, '.gz') OR ends_with(path, '.txt') OR ends_with(path, '.xml')
+"""
+
+# Reference SQL stating what `read_articles` returns.
+READ_ARTICLES_SQL = """
+WITH newest AS (
+    SELECT path, max(modified) AS modified
+    FROM article_files
+    WHERE ends_with(path, '.txt') OR ends_with(path, '.xml')
+    GROUP BY path
+)
+SELECT DISTINCT a.path AS source_path, a.file_name AS publication, a.text
+FROM article_files AS a
+JOIN newest AS n ON a.path = n.path AND a.modified = n.modified
+WHERE a.text IS NOT NULL
+"""
