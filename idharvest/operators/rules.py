@@ -49,7 +49,8 @@ def validate_rules(catalog: DataFrame) -> DataFrame:
     compile when set, the pattern cannot match the empty string, and no rule of
     the same catalog at a lower position has exactly the same name.
     """
-    rules = catalog.select(*RULE_COLUMNS).dropDuplicates(["catalog", "position"])
+    # Rows equal in (catalog, position) are copies: keep one.
+    rules = catalog.select(*RULE_COLUMNS).distinct()
     first_pos = F.min("position").over(Window.partitionBy("catalog", "pattern_name"))
     reason = (
         F.when(~_compiles("pattern"), F.lit("bad_pattern"))

@@ -145,7 +145,7 @@ def article_matches(
 ) -> DataFrame:
     """Matches of the current version of every article file."""
     m = article_version_matches(article_files, rules, mode=mode, keep_excluded=keep_excluded, gated=gated)
-    return current_version_matches(m, article_files, ["source_path", "segment_no", "column_no", "rule_id"])
+    return current_version_matches(m, article_files)
 
 
 def abstract_matches(
@@ -174,7 +174,8 @@ def abstract_matches(
         n_kw = sum(1 for r in rules if r.keyword is not None)
         bound = corpus.abstract_archives.count() * n_kw
         m = gate_by_scope(m, keyword_presence_pairs(docs, ["archive_id"]), ["archive_id"], rules, presence_bound=bound)
-    m = m.dropDuplicates(["archive_id", "record_no", "segment_no", "column_no", "rule_id"])
+    # A record loaded twice gives identical rows; keep one.
+    m = m.distinct()
     return m.join(archive_paths(corpus.abstract_archives, suffix="gz"), "archive_id")
 
 

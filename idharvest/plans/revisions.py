@@ -39,7 +39,7 @@ def revision_match_changes(article_files: DataFrame, rules: list[Rule]) -> DataF
     """
     pick = last_two_versions(article_files)
     m = article_version_matches(article_files, rules).join(pick, ["source_path", "modified"])
-    m = m.dropDuplicates(["source_path", "modified", "segment_no", "column_no", "rule_id"])
+    m = m.distinct()
     counts = m.groupBy("source_path", "pattern_name", "token").agg(
         F.count(F.when(F.col("age") == 2, F.lit(1))).alias("old"),
         F.count(F.when(F.col("age") == 1, F.lit(1))).alias("new"),

@@ -88,21 +88,19 @@ def read_articles(article_files: DataFrame) -> DataFrame:
     """
     keys = current_article_keys(article_files)
     docs = article_versions(article_files).join(keys, ["path", "modified"], "left_semi")
-    return docs.dropDuplicates(["path"]).select(
-        F.col("path").alias("source_path"), F.col("file_name").alias("publication"), "text"
-    )
+    return docs.select(F.col("path").alias("source_path"), F.col("file_name").alias("publication"), "text").distinct()
 
 
-def current_version_matches(matches: DataFrame, article_files: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Keep rows taken from the newest version of each path, once per key.
+def current_version_matches(matches: DataFrame, article_files: DataFrame) -> DataFrame:
+    """Keep rows taken from the newest version of each path, once.
 
     `matches` carries source_path and modified of the version it came from.
-    Identical repeated file rows give identical rows; `key_cols` identify one
-    of them. The join shuffles only match rows and the small key table.
+    Identical repeated file rows give identical rows, removed by a hash
+    aggregation that reuses the join's partitioning by (source_path,
+    modified). The join shuffles only match rows and the small key table.
     """
     keys = current_article_keys(article_files).withColumnRenamed("path", "source_path")
-    cur = matches.join(keys, ["source_path", "modified"], "left_semi")
-    return cur.dropDuplicates(key_cols)
+    return matches.join(keys, ["source_path", "modified"], "left_semi").distinct()
 
 
 # ---------------------------------------------------------------- abstracts
@@ -167,7 +165,7 @@ def _listing_rows(abstract_archives: DataFrame) -> int:
 
 def read_abstracts(corpus: Corpus, parts: str = "last") -> DataFrame:
     """Abstract documents with their archive path: source_path, publication, record_no, text."""
-    docs = abstract_docs(corpus.citation_records, parts).dropDuplicates(["archive_id", "record_no"])
+    docs = abstract_docs(corpus.citation_records, parts).distinct()
     return docs.join(archive_paths(corpus.abstract_archives), "archive_id").select(
         "source_path", "publication", "record_no", "text"
     )
@@ -180,7 +178,7 @@ def citations_without_pmid(corpus: Corpus) -> DataFrame:
         corpus.citation_records.where(X.is_citation(xml) & ~X.is_delete(xml))
         .where(X.own_pmid_element(xml).isNull())
         .select("archive_id", "record_no", F.size(X.pmid_elements(xml)).cast("int").alias("cited_pmids"))
-        .dropDuplicates(["archive_id", "record_no"])
+        .distinct()
     )
     arcs = corpus.abstract_archives.select("archive_id", "path")
     return recs.join(arcs, "archive_id", "left").select("archive_id", "record_no", "path", "cited_pmids")

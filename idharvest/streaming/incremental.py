@@ -104,12 +104,13 @@ MATCH_LOG_SCHEMA = (
 
 def version_log(spark: SparkSession, state_dir: str) -> DataFrame:
     """Distinct (path, modified) versions seen so far."""
-    return _read_log(spark, f"{state_dir}/versions", "path string, modified timestamp").distinct()
+    return _read_log(spark, f"{state_dir}/versions", "path string, modified timestamp").select("path", "modified").distinct()
 
 
 def match_log(spark: SparkSession, state_dir: str) -> DataFrame:
     """Matches of every version seen so far, once per version and position."""
-    return _read_log(spark, f"{state_dir}/matches", MATCH_LOG_SCHEMA).dropDuplicates(MATCH_KEY)
+    cols = [f.split(" ")[0] for f in MATCH_LOG_SCHEMA.split(", ")]
+    return _read_log(spark, f"{state_dir}/matches", MATCH_LOG_SCHEMA).select(*cols).distinct()
 
 
 def current_matches(spark: SparkSession, state_dir: str) -> DataFrame:
