@@ -96,17 +96,39 @@ def _hit_builder(rule_id: int, rule: Rule, seg: Column):
     return to_hit
 
 
-def explode_segments(docs: DataFrame, segments_col: str = "segments") -> DataFrame:
+def explode_segments(docs: DataFrame, segments_col: str = "segments", markers_col: str | None = None) -> DataFrame:
     """One row per non-empty segment, numbered from 1; empty pieces keep their number but give no row.
 
     The outer variant of posexplode is used because the inner one makes the
     optimizer add a `size(array) > 0` filter that computes the array twice.
+
+    With `markers_col` (an array<int> column of rule ids), every document also
+    gets one marker row per id, with a null segment and the id in `_marker`;
+    `find_matches(..., marker_col="_marker")` passes these rows through, so
+    that one pass yields both the matches and per-document facts about them.
     """
-    cols = [c for c in docs.columns if c != segments_col]
+    cols = [c for c in docs.columns if c not in (segments_col, markers_col)]
+    if markers_col is None:
+        return (
+            docs.select(*cols, F.posexplode_outer(segments_col).alias("_pos", "segment"))
+            .where(F.col("segment") != "")
+            .select(*cols, (F.col("_pos") + 1).alias("segment_no"), "segment")
+        )
+    null_int = F.lit(None).cast("int")
+    null_str = F.lit(None).cast("string")
+    marks = F.transform(
+        F.col(markers_col), lambda k: F.struct(k.alias("_marker"), null_int.alias("segment_no"), null_str.alias("segment"))
+    )
+    pieces = F.filter(
+        F.transform(
+            F.col(segments_col),
+            lambda seg, i: F.struct(null_int.alias("_marker"), (i + 1).alias("segment_no"), seg.alias("segment")),
+        ),
+        lambda x: x["segment"] != "",
+    )
     return (
-        docs.select(*cols, F.posexplode_outer(segments_col).alias("_pos", "segment"))
-        .where(F.col("segment") != "")
-        .select(*cols, (F.col("_pos") + 1).alias("segment_no"), "segment")
+        docs.select(*cols, F.inline_outer(F.concat(marks, pieces)))
+        .where(F.col("_marker").isNotNull() | F.col("segment").isNotNull())
     )
 
 
@@ -117,6 +139,7 @@ def find_matches(
     gate_col: str | None = None,
     keep_excluded: bool = False,
     segment_col: str = "segment",
+    marker_col: str | None = None,
 ) -> DataFrame:
     """One row per match of any rule in any segment.
 
@@ -126,7 +149,9 @@ def find_matches(
     dropped unless `keep_excluded`.
 
     Adds rule_id, token, column_no, token_length, keyword_in_segment, excluded,
-    pattern_name and catalog to the segment row's columns.
+    pattern_name and catalog to the segment row's columns. With `marker_col`,
+    marker rows (see `explode_segments`) come out as rows with a null token
+    and the marker's rule id.
     """
     seg = F.col(segment_col)
     base_cols = segments.columns
@@ -149,6 +174,16 @@ def find_matches(
         if gate_col is not None and r.keyword is not None:
             cond = cond & F.array_contains(F.col(gate_col), i)
         hits.append(F.coalesce(F.when(cond, F.transform(positions, to_hit)), F.array().cast(HIT_TYPE)))
+    if marker_col is not None:
+        marker = F.struct(
+            F.col(marker_col).alias("rule_id"),
+            F.lit(None).cast("string").alias("token"),
+            F.lit(None).cast("int").alias("column_no"),
+            F.lit(None).cast("int").alias("token_length"),
+            F.lit(None).cast("boolean").alias("keyword_in_segment"),
+            F.lit(False).alias("excluded"),
+        )
+        hits.append(F.coalesce(F.when(F.col(marker_col).isNotNull(), F.array(marker)), F.array().cast(HIT_TYPE)))
     all_hits = F.flatten(F.array(*hits)) if hits else F.array().cast(HIT_TYPE)
     # The hits are built in a projection of their own (generated code, the
     # higher-order functions evaluated only where a rule matched), so that the

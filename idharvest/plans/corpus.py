@@ -19,11 +19,10 @@ from idharvest.operators.extract import (
     explode_segments,
     find_matches,
     gate_by_scope,
-    keyword_presence_pairs,
     keyword_rule_ids,
 )
 from idharvest.operators.rules import Rule
-from idharvest.session import spread
+from idharvest.session import shared_dir, spread
 from idharvest.sources.corpus import (
     Corpus,
     abstract_docs,
@@ -168,12 +167,23 @@ def abstract_matches(
         "archive_id", "record_no", "publication", "year", T.abstract_lines(F.col("text")).alias("segments")
     )
     docs = docs.withColumn("_kw", keyword_rule_ids(F.col("segments"), rules))
-    segs = explode_segments(docs)
-    m = find_matches(segs, rules, gate_col="_kw" if gate == "publication" else None, keep_excluded=keep_excluded)
-    if gate == "file":
+    if gate != "file":
+        segs = explode_segments(docs)
+        m = find_matches(segs, rules, gate_col="_kw" if gate == "publication" else None, keep_excluded=keep_excluded)
+    else:
+        # One pass gives the matches and, as marker rows, the keyword rules
+        # present in each abstract. The small result is checkpointed to the
+        # shared folder so that the archive-wide presence table and the
+        # matches it gates are both read from it instead of parsing every
+        # record twice.
+        shared_dir(corpus.citation_records.sparkSession)
+        segs = explode_segments(docs, markers_col="_kw")
+        raw = find_matches(segs, rules, keep_excluded=keep_excluded, marker_col="_marker").checkpoint(eager=True)
+        presence = raw.where(F.col("token").isNull()).select("archive_id", "rule_id").distinct()
+        m = raw.where(F.col("token").isNotNull()).drop("_marker")
         n_kw = sum(1 for r in rules if r.keyword is not None)
         bound = corpus.abstract_archives.count() * n_kw
-        m = gate_by_scope(m, keyword_presence_pairs(docs, ["archive_id"]), ["archive_id"], rules, presence_bound=bound)
+        m = gate_by_scope(m, presence, ["archive_id"], rules, presence_bound=bound)
     # A record loaded twice gives identical rows; keep one.
     m = m.distinct()
     return m.join(archive_paths(corpus.abstract_archives, suffix="gz"), "archive_id")

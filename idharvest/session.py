@@ -19,23 +19,22 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
+    """The shared folder named by `spark.checkpoint.dir`, registered as the session's checkpoint folder.
 
     On a cluster this setting names a folder every executor can reach and it is
     used as is. When it is unset (a local session, as in tests) a fresh folder is
-    created and registered as the checkpoint folder of the session.
+    created and registered.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
     jsc = spark.sparkContext._jsc
     current = jsc.getCheckpointDir()
     if current.isPresent():
         return str(current.get()).rstrip("/")
-    local = tempfile.mkdtemp(prefix="idharvest-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf:
+        conf = tempfile.mkdtemp(prefix="idharvest-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", conf)
+    spark.sparkContext.setCheckpointDir(conf)
+    return str(jsc.getCheckpointDir().get()).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
