@@ -3,7 +3,7 @@
 The graph is never built from all pairs inside a segment: each segment links
 its tokens to its smallest token (a star), which connects exactly the same
 tokens with as many edges as the segment has tokens. Components are then found
-by repeated minimum-label propagation. Each round is checkpointed to the
+by repeated minimum-label propagation with pointer jumping. Each round is checkpointed to the
 session's checkpoint folder, which cuts the lineage so that a lost executor
 recomputes one round, not all of them.
 """
@@ -38,6 +38,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """Label every node with the smallest node reachable from it, and the component size.
 
     `nodes` has a `token` column, `edges` undirected (a, b) pairs of tokens.
+    Each round takes the smallest label among a node's neighbours and then
+    jumps to the label of that label (a label always names a node of the same
+    component), which shortens long chains by half per round. Every round is
+    checkpointed to the shared folder.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
@@ -50,13 +54,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .agg(F.min("offer").alias("offer"))
             .withColumnRenamed("a", "token")
         )
+        near = labels.join(offers, "token", "left").select(
+            "token",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+        )
+        hop = labels.select(F.col("token").alias("label"), F.col("label").alias("hop"))
         step = (
-            labels.join(offers, "token", "left")
+            near.join(hop, "label", "left")
             .select(
                 "token",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+                F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
+                "old",
             )
+            .withColumn("changed", F.col("label") < F.col("old"))
+            .drop("old")
             .checkpoint()
         )
         labels = step.select("token", "label")

@@ -109,7 +109,7 @@ def test_single_file_csv(spark, scratch_dir):
     files = glob.glob(f"{out}/part-*.csv")
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
-        assert fh.readline().strip() == '"matchedPattern","count"'
+        assert fh.readline().strip() == "matchedPattern,count"
     back = read_csv(spark, out, "matchedPattern string, count bigint").collect()
     assert [(r.matchedPattern, r["count"]) for r in back] == [(' a "q", b ', 5), ("plain", 3)]
     empty = top.where("rank > 5")
