@@ -129,7 +129,7 @@ def _has_top_level_alternation(p: str) -> bool:
 
 
 def _top_level(p: str, i: int):
-    """Yield (atom or None, minimum, exact) for each top-level element from p[i] on.
+    """Yield (atom or None, minimum, exact, quantifier text) for each top-level element from p[i] on.
 
     None stands for an element that is not a single-character atom (a group,
     an anchor, a look-around); it separates runs of atoms.
@@ -171,7 +171,7 @@ def _top_level(p: str, i: int):
         else:
             return
         lo, exact, after = _quantifier(p, nxt)
-        yield atom, lo, exact
+        yield atom, lo, exact, p[nxt:after]
         i = after
 
 
@@ -211,7 +211,7 @@ def required_parts(pattern: str) -> RequiredParts:
             runs.append("".join(a.source for a in chain))
         chain = []
 
-    for atom, lo, exact in elements:
+    for atom, lo, exact, _ in elements:
         if atom is None or lo == 0:
             close_lit()
             close_chain()
@@ -235,9 +235,26 @@ def required_parts(pattern: str) -> RequiredParts:
             lit = atom.char
     close_lit()
     close_chain()
+    # Longer runs keep the quantifiers: consecutive top-level atoms consume
+    # consecutive text, so every match contains a substring matching them.
+    run: list[tuple[_Atom, int, str]] = []
+
+    def close_run():
+        nonlocal run
+        required = [a for a, lo, _ in run if lo >= 1]
+        if len(run) >= 2 and required and any(a.char is None for a, _, _ in run) and not any(q.endswith("+") and len(q) > 1 for _, _, q in run):
+            runs.append("".join(a.source + q for a, _, q in run))
+        run = []
+
+    for atom, lo, _, quant in elements:
+        if atom is None:
+            close_run()
+            continue
+        run.append((atom, lo, quant))
+    close_run()
     if folded:
         literals = [s.lower() for s in literals]
-    return RequiredParts(tuple(literals), tuple(runs), folded)
+    return RequiredParts(tuple(literals), tuple(dict.fromkeys(runs)), folded)
 
 
 def required_literals(pattern: str) -> tuple[list[str], bool]:

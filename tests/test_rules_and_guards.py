@@ -49,7 +49,7 @@ def test_required_parts():
     assert required_parts(r"(?:deletion|duplication|expansion)").literals == ()
     assert required_parts(r"ab|cd").literals == ()
     assert required_parts(r"ab?c").literals == ()
-    assert required_parts(r"(?<!\.)(?:\b|\w{3,8})[A-Z]\d+[A-Z*](?:\b|$)").runs == (r"[A-Z]\d", r"\d[A-Z*]")
+    assert required_parts(r"(?<!\.)(?:\b|\w{3,8})[A-Z]\d+[A-Z*](?:\b|$)").runs == (r"[A-Z]\d", r"\d[A-Z*]", r"[A-Z]\d+[A-Z*]")
     assert required_parts(r"x(?i)abc").literals == ()
 
 
