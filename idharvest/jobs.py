@@ -23,7 +23,7 @@ from idharvest.plans import corpus as P
 from idharvest.plans import maintenance as M
 from idharvest.plans import reporting as REP
 from idharvest.plans import statistics as S
-from idharvest.session import fresh_dir, table
+from idharvest.session import fresh_dir, shared_dir, table
 from idharvest.sources import corpus as SRC
 
 LIVE = ["accessions", "variants"]
@@ -53,6 +53,16 @@ def _matches(spark, root, catalogs, **kw) -> DataFrame:
     return P.corpus_matches(_corpus(spark, root), _rules(spark, root, catalogs), **kw)
 
 
+def _matches_once(spark, root, catalogs, **kw) -> DataFrame:
+    """Matches written once to the shared checkpoint folder, for jobs that read them more than once.
+
+    Without it every branch of such a job (a self-join, a ranking and its
+    examples, nodes and edges of a graph) would repeat the extraction.
+    """
+    shared_dir(spark)
+    return _matches(spark, root, catalogs, **kw).checkpoint(eager=True)
+
+
 def _rules_df(spark, rules: list[Rule]) -> DataFrame:
     return rules_frame(spark, rules)
 
@@ -210,7 +220,7 @@ def rule_matches(spark: SparkSession, root: str, rule: str = "rhea") -> DataFram
 
 def token_concordance(spark: SparkSession, root: str, of_rule: str = "enzyme-without-keyword") -> DataFrame:
     """Every occurrence, any rule, of the most frequent token of `of_rule`."""
-    m = _matches(spark, root, LIVE)
+    m = _matches_once(spark, root, LIVE)
     leader = (
         R.rank_tokens(R.token_counts(m.where(F.col("pattern_name") == of_rule)), "top", 1)
         .select("token")
@@ -222,7 +232,7 @@ def token_concordance(spark: SparkSession, root: str, of_rule: str = "enzyme-wit
 
 def overlapping_rule_hits(spark: SparkSession, root: str) -> DataFrame:
     """Places where two different live rules matched at the same position."""
-    return S.overlapping_rule_hits(_matches(spark, root, LIVE))
+    return S.overlapping_rule_hits(_matches_once(spark, root, LIVE))
 
 
 def line_mode_extraction(spark: SparkSession, root: str) -> DataFrame:
@@ -366,12 +376,12 @@ def bottom_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def drilled_tokens(spark: SparkSession, root: str) -> DataFrame:
     """First 20 tokens of each live rule's top and bottom ranking, with folder keys."""
-    ranked = R.rankings(S.token_counts(_matches(spark, root, LIVE)))
+    ranked = R.rankings(S.token_counts(_matches_once(spark, root, LIVE)))
     return R.drilled_tokens(ranked).select("pattern_name", "direction", "rank", "token", "count", "key")
 
 
 def _accession_examples(spark, root, same_rule: bool) -> DataFrame:
-    m = _matches(spark, root, ["accessions"])
+    m = _matches_once(spark, root, ["accessions"])
     drilled = R.drilled_tokens(R.rankings(S.token_counts(m)))
     return R.token_examples(drilled, m, same_rule=same_rule)
 
@@ -393,7 +403,7 @@ def token_examples_same_rule(spark: SparkSession, root: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """About 2,500 accession matches per rule drawn with replacement, also written as CSV per rule."""
-    s = R.review_sample(_matches(spark, root, ["accessions"]), seed=seed).select(
+    s = R.review_sample(_matches_once(spark, root, ["accessions"]), seed=seed).select(
         "pattern_name", "token", "context", "segment_no", "column_no", "publication", "source_path"
     )
     out = fresh_dir(spark, "review-sample")
@@ -462,13 +472,14 @@ def journal_rule_counts(spark: SparkSession, root: str) -> DataFrame:
 def variant_rsid_comentions(spark: SparkSession, root: str) -> DataFrame:
     """Variant notations and dbSNP identifiers sharing a segment."""
     rules = _rules(spark, root, ["variants"])
-    m = P.corpus_matches(_corpus(spark, root), rules)
+    shared_dir(spark)
+    m = P.corpus_matches(_corpus(spark, root), rules).checkpoint(eager=True)
     return S.variant_rsid_comentions(m, "dbSNP-rsid", ["cosmic-id"], [r.name for r in rules])
 
 
 def comention_components(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of variant tokens linked by shared segments."""
-    return C.comention_components(_matches(spark, root, ["variants"]))
+    return C.comention_components(_matches_once(spark, root, ["variants"]))
 
 
 def token_first_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -486,7 +497,7 @@ def abstract_rule_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def token_folder_keys(spark: SparkSession, root: str) -> DataFrame:
     """Folder key of every counted token and how many tokens share it."""
-    return S.token_folder_keys(S.token_counts(_matches(spark, root, LIVE)))
+    return S.token_folder_keys(S.token_counts(_matches_once(spark, root, LIVE)))
 
 
 # ---------------------------------------------------------------- exports and reports
