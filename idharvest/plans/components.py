@@ -3,9 +3,10 @@
 The graph is never built from all pairs inside a segment: each segment links
 its tokens to its smallest token (a star), which connects exactly the same
 tokens with as many edges as the segment has tokens. Components are then found
-by repeated minimum-label propagation with pointer jumping. Each round is checkpointed to the
-session's checkpoint folder, which cuts the lineage so that a lost executor
-recomputes one round, not all of them.
+by turning the graph into stars: every round links a node's neighbours to the
+smallest of them, which about halves the distances in the graph. Each round is
+checkpointed to the session's checkpoint folder, so a lost executor recomputes
+one round, not all of them.
 """
 
 from __future__ import annotations
@@ -34,50 +35,44 @@ def star_edges(matches: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> DataFrame:
-    """Label every node with the smallest node reachable from it, and the component size.
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("a").agg(F.min("b").alias("root"))
 
-    `nodes` has a `token` column, `edges` undirected (a, b) pairs of tokens.
-    Each round takes the smallest label among a node's neighbours and then
-    jumps to the label of that label (a label always names a node of the same
-    component), which shortens long chains by half per round. Every round is
-    checkpointed to the shared folder.
+
+def connected_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of the undirected edges (a, b): the smallest node that it is connected with.
+
+    A root is listed with itself. Edges with a null end and loops are ignored.
+    A round first links the larger neighbours of each node to its smallest
+    neighbour, then the smaller ones. It ends when every node has one edge left,
+    to its root, after a number of rounds that grows with the logarithm of the
+    longest path.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    labels = nodes.select("token", F.col("token").alias("label")).distinct().checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        offers = (
-            edges.join(labels.select(F.col("token").alias("b"), F.col("label").alias("offer")), "b")
-            .groupBy("a")
-            .agg(F.min("offer").alias("offer"))
-            .withColumnRenamed("a", "token")
-        )
-        near = labels.join(offers, "token", "left").select(
-            "token",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        )
-        hop = labels.select(F.col("token").alias("label"), F.col("label").alias("hop"))
-        step = (
-            near.join(hop, "label", "left")
-            .select(
-                "token",
-                F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
-                "old",
-            )
-            .withColumn("changed", F.col("label") < F.col("old"))
-            .drop("old")
-            .checkpoint()
-        )
-        labels = step.select("token", "label")
-        if step.where(F.col("changed")).isEmpty():
+    shared_dir(edges.sparkSession)
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        state = edges.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("token", F.col("label").alias("component"), "size")
+        before = state
+        both = edges.union(edges.select("b", "a"))
+        roots = _smallest_neighbour(both).select("a", F.least("a", "root").alias("root"))
+        larger = both.join(roots, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        roots = _smallest_neighbour(larger)
+        smaller = larger.join(roots, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        edges = smaller.union(roots).distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every token of `nodes` with the smallest token that the edges (a, b) connect it with, and the component size."""
+    roots = connected_roots(edges).withColumnRenamed("node", "token")
+    labels = (
+        nodes.select("token").distinct().join(roots, "token", "left").select("token", F.coalesce("root", "token").alias("component"))
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("token", "component", "size")
 
 
 def comention_components(matches: DataFrame) -> DataFrame:

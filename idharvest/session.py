@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def workers_import(spark: SparkSession) -> None:
+    """Let Python workers import this library from the folder that the driver has it in, if it isn't installed for them."""
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", here)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table `<root>/<name>.parquet`."""
+    workers_import(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -22,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`, registered as the session's checkpoint folder.
 
     On a cluster this setting names a folder every executor can reach and it is
-    used as is. When it is unset (a local session, as in tests) a fresh folder is
-    created and registered.
+    used as is. When it is unset, a local session gets a fresh folder; a cluster has
+    no folder that every machine can reach, so the job stops there.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.getCheckpointDir()
@@ -31,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
         return str(current.get()).rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         conf = tempfile.mkdtemp(prefix="idharvest-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", conf)
     spark.sparkContext.setCheckpointDir(conf)
