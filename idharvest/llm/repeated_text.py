@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from idharvest.llm.textarrays import Texts, by_slice, mix
-from idharvest.session import shared_dir
 
 LENGTH = 50
-GRAM = 20
+GRAM = 16
+TRIGGER_BITS = 48  # two triggers that are equal in these only cost a comparison more
 BASE = 0xD6E8FEB86659FD93
 
 
@@ -68,15 +68,15 @@ def triggers(texts: Texts, length: int = LENGTH, gram: int = GRAM) -> tuple[np.n
     first = np.flatnonzero(new)
     last = np.r_[first[1:], len(chosen)] - 1
     first, last = first[whole[first]], last[whole[first]]
-    return grams[chosen[first]].view(np.int64), first, last
+    return (grams[chosen[first]] >> np.uint64(64 - TRIGGER_BITS)).view(np.int64), first, last
 
 
 def _dictionary(length: int):
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = Texts(batch.column("text"))
         found, first, _ = triggers(texts, length)
-        row = np.searchsorted(texts.offsets, first, "right") - 1
-        return pa.record_batch({"trigger": found, "doc_id": batch.column("doc_id").take(pa.array(row))})
+        rows = pa.record_batch({"trigger": found, "doc_id": batch.column("doc_id").take(pa.array(np.searchsorted(texts.offsets, first, "right") - 1))})
+        return rows.filter(rows.column("doc_id").is_valid())
 
     return by_slice(work)
 
@@ -119,7 +119,7 @@ def _stretches(length: int):
         begin = np.searchsorted(row, np.arange(len(texts) + 1))
         lists = batch.column("_triggers")
         known = np.zeros(len(found), bool)
-        for k in range(len(texts)):
+        for k in np.flatnonzero(lists.is_valid().to_numpy(zero_copy_only=False)).tolist():
             known[begin[k] : begin[k + 1]] = np.isin(found[begin[k] : begin[k + 1]], lists[k].values.to_numpy())
         found, first, last, row = found[known], first[known], last[known], row[known]
         size = last - first + length
@@ -170,6 +170,9 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = start >> 32 == marks[k]
             for value, places in ((1, start[own]), (-1, until[own])):
                 np.add.at(change, (places & 0xFFFFFFFF) + texts.offsets[k], value)
+        copies = np.flatnonzero(batch.column("_copy").fill_null(False).to_numpy(zero_copy_only=False))
+        np.add.at(change, texts.offsets[copies], 1)
+        np.add.at(change, texts.offsets[copies + 1], -1)
         stays = np.cumsum(change)[:-1] == 0
         gone = np.r_[0, np.cumsum(~stays)]
         after = np.r_[True, stays][:-1]  # the byte before stays, or belongs to another text
@@ -178,7 +181,7 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed = gone[texts.offsets[1:]] - gone[texts.offsets[:-1]]
         ends = texts.offsets - gone[texts.offsets]
         kept = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(texts.data[stays])])
-        columns = {n: batch.column(n) for n in batch.schema.names if n not in ("_mark", "_repeats")}
+        columns = {n: batch.column(n) for n in batch.schema.names if n not in ("_mark", "_repeats", "_copy")}
         return pa.record_batch(columns | {"_kept": kept.cast(pa.binary()), "_n_removed": removed, "_n_spans": spans[texts.offsets[1:]] - spans[texts.offsets[:-1]]})
 
     yield from by_slice(work)(batches)
@@ -192,15 +195,25 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     don't reach across texts. A null text counts as an empty one. A row without doc_id neither loses
     bytes nor takes them from others; rows with the same doc_id don't take from each other.
     """
-    shared_dir(docs.sparkSession)
     text = F.col("text").cast("string")
     rows = docs.withColumns({"text": text, "_mark": F.abs(F.hash(text).cast("bigint"))})
-    known = rows.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "_mark").where(f"doc_id is not null and length(text) * 4 >= {length}")
-    dictionary = known.select("doc_id", "text").mapInArrow(_dictionary(length), "trigger bigint, doc_id bigint")
+    by_id = lambda found: rows.join(found, F.col("doc_id") == F.col("_id"), "left")  # the texts are dealt by doc_id once for all three joins
+
+    same = rows.groupBy(F.xxhash64("text").alias("_text"), "_mark", F.length("text").alias("_length")).agg(F.collect_set("doc_id").alias("_ids"))
+    same = same.where("size(_ids) > 1").select("_mark", F.array_min("_ids").alias("_first"), F.explode("_ids").alias("_id")).where("_id > _first")
+    copies = same.groupBy("_id").agg(F.collect_set("_mark").alias("_copied"))
+    copied = F.coalesce(F.array_contains("_copied", F.col("_mark")), F.lit(False))
+
+    originals = by_id(copies).where(~copied)
+    dictionary = originals.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(_dictionary(length), "trigger bigint, doc_id bigint")
     several = dictionary.repartition("trigger").sortWithinPartitions("trigger", "doc_id").mapInArrow(_in_several, dictionary.schema)
-    lists = several.groupBy("doc_id").agg(F.collect_set("trigger").alias("_triggers"))
-    found = known.join(lists, "doc_id").mapInArrow(_stretches(length), "trigger bigint, doc_id bigint, place bigint, stretch binary")
+    lists = several.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("trigger").alias("_triggers"))
+    listed = by_id(lists).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "_mark", "_triggers")
+    found = listed.mapInArrow(_stretches(length), "trigger bigint, doc_id bigint, place bigint, stretch binary")
     found = found.repartition("trigger").sortWithinPartitions("trigger", "doc_id").mapInArrow(_earlier(length), "doc_id bigint, place bigint, until bigint")
     found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("place", "until")).alias("_repeats"))
+
     out = [*(f for f in rows.schema.fields if f.name != "_mark"), T.StructField("_kept", T.BinaryType()), T.StructField("_n_removed", T.LongType()), T.StructField("_n_spans", T.LongType())]
-    return rows.join(found, rows.doc_id == found._id, "left").drop("_id").mapInArrow(_without, T.StructType(out))
+    judged = by_id(found).drop("_id").join(copies, F.col("doc_id") == F.col("_id"), "left")
+    judged = judged.withColumn("_copy", copied & (F.octet_length("text") >= length)).drop("_id", "_copied")
+    return judged.mapInArrow(_without, T.StructType(out))
