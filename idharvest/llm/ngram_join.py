@@ -29,6 +29,8 @@ from idharvest.session import shared_dir
 
 WORDS = 5
 PERCENT = 80
+BITS = 1024  # of the sketch that a candidate pair is compared by first
+BLOCK = 1000  # nodes of a word that are compared in one task
 ALL_PAIRS = 8  # documents with a common sketch word that are all paired at once
 
 
@@ -71,6 +73,12 @@ def sketch_words(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def parity_bits(members: np.ndarray) -> np.ndarray:
+    """A sketch of BITS bits in which each shingle turns one over, as 64-bit numbers."""
+    turned = np.bincount((mix(members) % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(turned.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(size: int):
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [(set_id(s), len(s)) for s in shingle_sets(batch, size)]
@@ -102,7 +110,14 @@ def _sets(size: int):
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(shingle_sets(batch, size))
         ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-        return pa.record_batch({"node": pa.array([set_id(s) for s in sets], pa.int64()), "members": pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))})
+        bits = np.concatenate([parity_bits(s) for s in sets])
+        return pa.record_batch(
+            {
+                "node": pa.array([set_id(s) for s in sets], pa.int64()),
+                "bits": pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (BITS // 64), bits),
+                "members": pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64)),
+            }
+        )
 
     return by_slice(work)
 
@@ -149,22 +164,49 @@ def _pivots(wide: DataFrame) -> DataFrame:
     return wide.join(pivot, "word").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _across(wide: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs of nodes that have a word in common and are not connected yet."""
+def _across(wide: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that have a word in common, aren't connected yet and whose sketches allow a link.
+
+    The nodes of a word are compared in blocks of about BLOCK, each block with itself and every other,
+    and only the pairs found leave a task.
+    """
     known = wide.join(roots.select(F.col("node").alias("b"), "root"), "b", "left").select("word", "b", F.coalesce("root", "b").alias("root"))
-    split = known.groupBy("word").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("word")
-    left = known.join(split, "word", "left_semi")
-    right = left.select("word", F.col("b").alias("a"), F.col("root").alias("other"))
-    return left.join(right, "word").where("other < root").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    split = known.groupBy("word").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("b").alias("held")).where("low < high")
+    blocks = split.select("word", F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int")
+    rows = known.join(blocks, "word").select("word", "b", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    rows = rows.select("word", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.col("b").alias("node"), "root", "own")
+    rows = rows.join(sets.select("node", F.size("members").alias("n"), "bits"), "node")
+
+    def compare(group: pa.Table) -> pa.Table:
+        node, root, size, own = (group[c].to_numpy() for c in ("node", "root", "n", "own"))
+        bits = group["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+        low, high = np.flatnonzero(own == group["low"][0].as_py()), np.flatnonzero(own == group["high"][0].as_py())
+        a, b = [], []
+        for some in np.array_split(low, -(-len(low) // 64)) if len(low) else []:
+            differing = np.bitwise_count(bits[some, None] ^ bits[None, high]).sum(2, dtype=np.int64)
+            allowed = (size[some, None] + size[None, high]) * (100 - percent)
+            i, j = np.nonzero((differing * (100 + percent) <= allowed) & (root[some, None] != root[None, high]) & (node[some, None] != node[None, high]))
+            a.append(node[some[i]])
+            b.append(node[high[j]])
+        a, b = np.concatenate([np.zeros(0, np.int64), *a]), np.concatenate([np.zeros(0, np.int64), *b])
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return rows.groupBy("word", "low", "high").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets of shingles are similar enough."""
-    one = pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("one")), "a")
-    both = one.join(sets.select(F.col("node").alias("b"), F.col("members").alias("two")), "b")
+    """The pairs (a, b) whose sets of shingles are similar enough. Sketches that differ in too many bits rule most others out."""
+
+    def joined(pairs: DataFrame, column: str) -> DataFrame:
+        one = pairs.join(sets.select(F.col("node").alias("a"), F.col(column).alias("one"), F.size("members").alias("n")), "a")
+        return one.join(sets.select(F.col("node").alias("b"), F.col(column).alias("two"), F.size("members").alias("m")), "b")
+
+    turned = F.zip_with("one", "two", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(turned, F.lit(0), lambda total, x: total + x)
+    near = joined(pairs, "bits").where(differing * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)).select("a", "b").distinct()
     common = F.size(F.array_intersect("one", "two"))
-    counted = both.select("a", "b", common.alias("common"), (F.size("one") + F.size("two")).alias("total"))
-    return counted.where(F.col("common") * (100 + percent) >= F.col("total") * percent).select("a", "b")
+    return joined(near, "members").where(common * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -188,11 +230,10 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT)
     owner = rows.where("node <> 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     held = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(wide.select("b")).distinct()
     owner = owner.join(held, "node", "left_semi").select("doc_id").distinct()
-    sets = docs.join(owner, F.equal_null(docs.doc_id, owner.doc_id), "left_semi").select("text").mapInArrow(_sets(size), "node bigint, members array<bigint>")
-    sets = sets.dropDuplicates(["node"]).checkpoint()
+    sets = docs.join(owner, F.equal_null(docs.doc_id, owner.doc_id), "left_semi").select("text").mapInArrow(_sets(size), "node bigint, bits array<bigint>, members array<bigint>").checkpoint()
 
     links = _verified(pairs, sets, percent).checkpoint()
-    more = _verified(_across(wide, connected_roots(links)).distinct(), sets, percent)
+    more = _verified(_across(wide, connected_roots(links), sets, percent), sets, percent)
     roots = connected_roots(links.union(more))
     rows = rows.join(roots, "node", "left").select("doc_id", "n_shingles", F.when(F.col("node") != 0, F.coalesce("root", "node")).alias("group"))
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
