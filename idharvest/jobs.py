@@ -49,8 +49,8 @@ def _rules(spark, root, catalogs, positions=None, names=None) -> list[Rule]:
     return load_rules(_catalog(spark, root), catalogs, positions=positions, names=names)
 
 
-def _matches(spark, root, catalogs, **kw) -> DataFrame:
-    return P.corpus_matches(_corpus(spark, root), _rules(spark, root, catalogs), **kw)
+def _matches(spark, root, catalogs, names=None, **kw) -> DataFrame:
+    return P.corpus_matches(_corpus(spark, root), _rules(spark, root, catalogs, names=names), **kw)
 
 
 def _matches_once(spark, root, catalogs, **kw) -> DataFrame:
@@ -214,7 +214,7 @@ def snippet_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_matches(spark: SparkSession, root: str, rule: str = "rhea") -> DataFrame:
     """Evidence rows of one rule."""
-    m = _matches(spark, root, LIVE).where(F.col("pattern_name") == rule)
+    m = _matches(spark, root, LIVE, names=[rule])
     return m.select("source_path", "record_no", "token", "context", "segment_no", "column_no", "publication")
 
 
@@ -316,8 +316,8 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def enzyme_gate_effect(spark: SparkSession, root: str) -> DataFrame:
     """Per file, enzyme matches with and without the keyword gate and whether the keyword occurs."""
-    m = _matches(spark, root, ["accessions"])
-    per = m.where(F.col("pattern_name").isin("enzyme", "enzyme-without-keyword")).groupBy("source_path").agg(
+    m = _matches(spark, root, ["accessions"], names=["enzyme", "enzyme-without-keyword"])
+    per = m.groupBy("source_path").agg(
         F.count(F.when(F.col("pattern_name") == "enzyme-without-keyword", F.lit(1))).alias("ungated"),
         F.count(F.when(F.col("pattern_name") == "enzyme", F.lit(1))).alias("gated"),
     ).where(F.col("ungated") > 0)
@@ -557,7 +557,7 @@ def report_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def single_file_csv(spark: SparkSession, root: str, rule: str = "cellosaurus") -> DataFrame:
     """Write one rule's top ranking as exactly one CSV file; return the file read back."""
-    top = R.rank_tokens(S.token_counts(_matches(spark, root, LIVE)), "top").where(F.col("pattern_name") == rule)
+    top = R.rank_tokens(S.token_counts(_matches(spark, root, LIVE, names=[rule])), "top")
     out = fresh_dir(spark, "top-csv")
     if not REP.write_top_csv(top, out):
         return spark.createDataFrame([], "matchedPattern string, count bigint")

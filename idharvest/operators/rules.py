@@ -16,9 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the number of rules a job may apply in one plan.
-MAX_RULES = 2_000
-
 RULE_COLUMNS = ["catalog", "position", "pattern_name", "pattern", "keyword", "exclude"]
 
 
@@ -92,9 +89,7 @@ def load_rules(
         ok = ok.where(F.col("position").between(positions[0], positions[1]))
     if names is not None:
         ok = ok.where(F.col("pattern_name").isin(names))
-    rows = ok.select(*RULE_COLUMNS).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules selected; split the catalog into several jobs")
+    rows = ok.select(*RULE_COLUMNS).collect()
     order = {c: i for i, c in enumerate(catalogs)}
     rows.sort(key=lambda r: (order[r["catalog"]], r["position"]))
     return [

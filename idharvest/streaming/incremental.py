@@ -36,17 +36,12 @@ LISTING_SCHEMA = "path string, file_name string, modified timestamp, length bigi
 MATCH_KEY = ["source_path", "modified", "segment_no", "column_no", "pattern_name"]
 
 
-def listing_stream(spark: SparkSession, folder: str, name_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
-    """A stream of listing rows from the Parquet files arriving in `folder` whose names match `name_glob`.
+def listing_stream(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
+    """A stream of listing rows from the Parquet files at `path`: a file, a folder of part files, or a pattern for either.
 
-    Files are taken in arrival order, `files_per_batch` per micro-batch.
+    Files are taken in arrival order, at most `files_per_batch` per micro-batch. Results don't depend on that order.
     """
-    return (
-        spark.readStream.schema(LISTING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", name_glob)
-        .parquet(folder)
-    )
+    return spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _batch_writer(rules: list[Rule], state_dir: str):

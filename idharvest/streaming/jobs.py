@@ -13,7 +13,7 @@ from idharvest.streaming import incremental as INC
 def _drain(spark: SparkSession, root: str) -> str:
     rules = load_rules(table(spark, root, "rule_catalog"), ["accessions"])
     run = fresh_dir(spark, "incremental")
-    stream = INC.listing_stream(spark, root, name_glob="article_files*.parquet")
+    stream = INC.listing_stream(spark, f"{root.rstrip('/')}/article_files*.parquet")
     INC.run_incremental_extraction(stream, rules, f"{run}/state", f"{run}/checkpoint")
     return f"{run}/state"
 
