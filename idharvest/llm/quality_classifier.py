@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idharvest.llm.textarrays import Texts, by_slice
+from idharvest.llm.textarrays import Texts, by_slice, slices
 
 BUCKETS = 1 << 15
 FACTORS = 8
@@ -102,7 +102,9 @@ class FactorisationMachine:
 
 def fit(examples: pa.RecordBatch, labels: np.ndarray, metadata: tuple[str, ...], seed: int = 7) -> FactorisationMachine:
     """Learn from texts and labels of 0 and 1 by gradient steps of adaptive size (Adam) on the logistic loss."""
-    first, bucket, value, structure = text_features(examples, metadata)
+    parts = [text_features(part, metadata) for part in slices(examples, "text")]
+    sizes, bucket, value, structure = (np.concatenate(x) for x in zip(*((np.diff(f), *rest) for f, *rest in parts), strict=True))
+    first = np.r_[0, np.cumsum(sizes)]
     rng = np.random.default_rng(seed)
     total = BUCKETS + structure.shape[1]
     share = np.clip(labels.mean(), 0.01, 0.99)
