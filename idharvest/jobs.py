@@ -453,13 +453,8 @@ def match_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_tokens(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """The 100 most frequent tokens of each live rule.
-
-    Counting is exact with partial aggregation and a per-task limit below the
-    ranking, which bounds the memory of every task and meets any error bound.
-    """
-    ranked = R.rank_tokens(S.token_counts(_matches(spark, root, LIVE)), "top", k)
-    return ranked.select("pattern_name", "rank", "token", F.col("count").alias("count_est"))
+    """The 100 most frequent tokens of each live rule, from one pass with bounded memory."""
+    return S.approx_top_tokens(_matches(spark, root, LIVE), k)
 
 
 def journal_rule_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,13 +8,11 @@ aggregation keeps working whatever the skew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idharvest.functions.text import token_key
 
-TOKEN_COUNTS_COLUMNS = ["pattern_name", "token", "count"]
-
 
 def doc_key() -> Column:
     """A document: an article path (record_no null) or an archive path with a record number."""
@@ -54,15 +52,31 @@ def token_publication_counts(matches: DataFrame) -> DataFrame:
     )
 
 
-def approx_token_publications(matches: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact occurrences and an HyperLogLog++ estimate of distinct documents per rule and token."""
+def approx_token_publications(matches: DataFrame, precision: int = 13) -> DataFrame:
+    """Exact occurrences and a HyperLogLog estimate of distinct documents per rule and token.
+
+    A sketch has up to 2 ** `precision` registers (a relative standard error of about 1.2% by default) and
+    stays small, and all but exact, for the many tokens that few documents have.
+    """
     doc = F.concat_ws("|", F.col("source_path"), F.coalesce(F.col("record_no").cast("string"), F.lit("")))
     return matches.groupBy("pattern_name", "token").agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.approx_count_distinct(doc, rsd).cast("bigint").alias("publications_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(doc, precision)).alias("publications_est"),
     )
 
 
+def approx_top_tokens(matches: DataFrame, k: int, tracked: int = 10_000) -> DataFrame:
+    """(pattern_name, rank, token, count_est) of the `k` most frequent tokens of each rule, in one pass.
+
+    A rule's sketch tracks at most `tracked` tokens, whatever the number of distinct ones. With the default, a
+    count is off by less than 0.1% of the rule's matches, and by nothing if the sketch holds all tokens.
+    """
+    top = matches.groupBy("pattern_name").agg(F.call_function("approx_top_k", F.col("token"), F.lit(k), F.lit(tracked)).alias("_top"))
+    found = top.select("pattern_name", F.inline("_top")).withColumnsRenamed({"item": "token", "count": "count_est"})
+    rank = F.row_number().over(Window.partitionBy("pattern_name").orderBy(F.desc("count_est"), "token"))
+    return found.select("pattern_name", rank.alias("rank"), "token", "count_est")
+
+
 def matches_per_publication(matches: DataFrame) -> DataFrame:
     """Per document and rule: matches, distinct tokens and the first segment with a match."""
     return matches.groupBy("source_path", "record_no", "publication", "pattern_name").agg(
