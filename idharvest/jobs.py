@@ -63,6 +63,12 @@ def _matches_once(spark, root, catalogs, **kw) -> DataFrame:
     return _matches(spark, root, catalogs, **kw).checkpoint(eager=True)
 
 
+def _token_counts_once(spark, root) -> DataFrame:
+    """Token counts of the live rules, written once for jobs that read them more than once."""
+    shared_dir(spark)
+    return S.token_counts(_matches(spark, root, LIVE)).checkpoint(eager=True)
+
+
 def _rules_df(spark, rules: list[Rule]) -> DataFrame:
     return rules_frame(spark, rules)
 
@@ -376,7 +382,7 @@ def bottom_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def drilled_tokens(spark: SparkSession, root: str) -> DataFrame:
     """First 20 tokens of each live rule's top and bottom ranking, with folder keys."""
-    ranked = R.rankings(S.token_counts(_matches_once(spark, root, LIVE)))
+    ranked = R.rankings(_token_counts_once(spark, root))
     return R.drilled_tokens(ranked).select("pattern_name", "direction", "rank", "token", "count", "key")
 
 
@@ -461,7 +467,7 @@ def journal_rule_counts(spark: SparkSession, root: str) -> DataFrame:
     """Matches and citing articles per journal folder and live rule."""
     af = table(spark, root, "article_files")
     m = P.article_matches(af, _rules(spark, root, LIVE))
-    return S.journal_rule_counts(m, SRC.read_articles(af).select("source_path"), ARTICLES_ROOT)
+    return S.journal_rule_counts(m, SRC.readable_article_paths(af), ARTICLES_ROOT)
 
 
 def variant_rsid_comentions(spark: SparkSession, root: str) -> DataFrame:
@@ -492,7 +498,7 @@ def abstract_rule_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def token_folder_keys(spark: SparkSession, root: str) -> DataFrame:
     """Folder key of every counted token and how many tokens share it."""
-    return S.token_folder_keys(S.token_counts(_matches_once(spark, root, LIVE)))
+    return S.token_folder_keys(_token_counts_once(spark, root))
 
 
 # ---------------------------------------------------------------- exports and reports

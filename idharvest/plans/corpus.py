@@ -31,6 +31,8 @@ from idharvest.sources.corpus import (
     current_version_matches,
     read_abstracts,
     read_articles,
+    with_context_digest,
+    without_repeats,
 )
 
 MATCH_COLUMNS = [
@@ -131,7 +133,7 @@ def article_version_matches(
     if gated:
         docs = docs.withColumn("_kw", keyword_rule_ids(F.col("segments"), rules))
     segs = explode_segments(docs)
-    return find_matches(segs, rules, gate_col="_kw" if gated else None, keep_excluded=keep_excluded)
+    return find_matches(segs, rules, gate_col="_kw" if gated else None, keep_excluded=keep_excluded).drop("_kw")
 
 
 def article_matches(
@@ -167,9 +169,10 @@ def abstract_matches(
         "archive_id", "record_no", "publication", "year", T.abstract_lines(F.col("text")).alias("segments")
     )
     docs = docs.withColumn("_kw", keyword_rule_ids(F.col("segments"), rules))
-    if gate != "file":
+    if gate != "file" or all(r.keyword is None for r in rules):
         segs = explode_segments(docs)
         m = find_matches(segs, rules, gate_col="_kw" if gate == "publication" else None, keep_excluded=keep_excluded)
+        m = m.drop("_kw")
     else:
         # One pass gives the matches and, as marker rows, the keyword rules
         # present in each abstract. The small result is checkpointed to the
@@ -185,7 +188,7 @@ def abstract_matches(
         bound = corpus.abstract_archives.count() * n_kw
         m = gate_by_scope(m, presence, ["archive_id"], rules, presence_bound=bound)
     # A record loaded twice gives identical rows; keep one.
-    m = m.distinct()
+    m = without_repeats(with_context_digest(m))
     return m.join(archive_paths(corpus.abstract_archives, suffix="gz"), "archive_id")
 
 

@@ -88,7 +88,31 @@ def read_articles(article_files: DataFrame) -> DataFrame:
     """
     keys = current_article_keys(article_files)
     docs = article_versions(article_files).join(keys, ["path", "modified"], "left_semi")
-    return docs.select(F.col("path").alias("source_path"), F.col("file_name").alias("publication"), "text").distinct()
+    # `modified` stays in, so that repeats are removed where the join has put the rows.
+    docs = docs.select("path", "modified", "file_name", "text").distinct()
+    return docs.select(F.col("path").alias("source_path"), F.col("file_name").alias("publication"), "text")
+
+
+def readable_article_paths(article_files: DataFrame) -> DataFrame:
+    """(source_path) of the articles that `read_articles` gives, found without moving any text."""
+    newest = F.max(F.struct("modified", F.col("text").isNotNull().alias("readable")))
+    return (
+        article_files.where(ends_with_any(F.col("path"), ARTICLE_SUFFIXES) & F.col("modified").isNotNull())
+        .groupBy("path")
+        .agg(newest.alias("_newest"))
+        .where("_newest.readable")
+        .select(F.col("path").alias("source_path"))
+    )
+
+
+def with_context_digest(matches: DataFrame) -> DataFrame:
+    """Add the digest by which `without_repeats` compares contexts."""
+    return matches.withColumn("_digest", F.xxhash64("segment"))
+
+
+def without_repeats(matches: DataFrame) -> DataFrame:
+    """Each match once; contexts are compared by their digest, so that jobs that don't use them never shuffle them."""
+    return matches.dropDuplicates([c for c in matches.columns if c != "segment"]).drop("_digest")
 
 
 def current_version_matches(matches: DataFrame, article_files: DataFrame) -> DataFrame:
@@ -100,7 +124,7 @@ def current_version_matches(matches: DataFrame, article_files: DataFrame) -> Dat
     modified). The join shuffles only match rows and the small key table.
     """
     keys = current_article_keys(article_files).withColumnRenamed("path", "source_path")
-    return matches.join(keys, ["source_path", "modified"], "left_semi").distinct()
+    return without_repeats(with_context_digest(matches).join(keys, ["source_path", "modified"], "left_semi"))
 
 
 # ---------------------------------------------------------------- abstracts
