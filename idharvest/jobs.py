@@ -568,15 +568,15 @@ def single_file_csv(spark: SparkSession, root: str, rule: str = "cellosaurus") -
 # ---------------------------------------------------------------- upkeep
 
 
-def current_article_files(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the listing into a current-files table keyed by path and return it."""
-    state = fresh_dir(spark, "current-files")
+def current_article_files(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Merge the listing into the current-files table in folder `state` (by default a new one) and return it."""
+    state = state or fresh_dir(spark, "current-files")
     return M.merge_file_versions(spark, state, table(spark, root, "article_files"))
 
 
-def current_citations(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all deliveries into a PMID-keyed citation table and return the PMIDs in force."""
-    state = fresh_dir(spark, "current-citations")
+def current_citations(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Merge new deliveries into the citation table in folder `state` (by default a new one); return the PMIDs in force."""
+    state = state or fresh_dir(spark, "current-citations")
     return M.merge_citations(spark, state, _corpus(spark, root))
 
 
@@ -598,11 +598,14 @@ def revised_article_match_changes(spark: SparkSession, root: str) -> DataFrame:
     return revision_match_changes(af, _rules(spark, root, ["accessions"]))
 
 
-def resumable_corpus_export(spark: SparkSession, root: str) -> DataFrame:
-    """Run the accession export in restartable buckets of files; return the match export read back."""
-    from idharvest.plans.resumable import read_export, resumable_export
+def resumable_corpus_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the accession export in restartable buckets of files; return the match export read back.
 
-    out = fresh_dir(spark, "resumable-export")
-    while not resumable_export(spark, _matches(spark, root, ["accessions"]), out):
-        pass
+    Called again with the folder `out` of a stopped run, it goes on where that run ended.
+    """
+    from idharvest.plans.resumable import read_export, resumable_export, unfinished_files
+
+    out = out or fresh_dir(spark, "resumable-export")
+    left = unfinished_files(spark, _corpus(spark, root), out)
+    resumable_export(spark, P.corpus_matches(left, _rules(spark, root, ["accessions"])), out)
     return read_export(spark, out)

@@ -25,6 +25,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idharvest.session import BROADCAST_MAX_ROWS, broadcast_if_small
+from idharvest.sources.corpus import Corpus
 from idharvest.sources.sinks import CONTEXT_EXPORT, MATCH_EXPORT, export_columns, write_json_lines
 
 DEFAULT_BUCKETS = 16
@@ -40,12 +42,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
-def _publish(spark: SparkSession, staged: str, final: str) -> None:
+def publish(spark: SparkSession, staged: str, final: str) -> None:
     fs, src = _fs(spark, staged)
     _, dst = _fs(spark, final)
     if fs.exists(dst):
@@ -58,11 +60,22 @@ def _publish(spark: SparkSession, staged: str, final: str) -> None:
 def finished_buckets(spark: SparkSession, out_dir: str) -> set[int]:
     """Buckets recorded in the ledger of `out_dir`."""
     ledger = f"{out_dir}/_ledger"
-    if not _exists(spark, ledger):
+    if not path_exists(spark, ledger):
         return set()
     return {int(r["bucket"]) for r in spark.read.schema("bucket int").json(ledger).collect()}
 
 
+def unfinished_files(spark: SparkSession, corpus: Corpus, out_dir: str) -> Corpus:
+    """The part of the corpus that `out_dir` doesn't hold yet, so that a restart extracts no finished file again."""
+    done = finished_buckets(spark, out_dir)
+    if not done:
+        return corpus
+    left = ~bucket_of(F.col("path")).isin(sorted(done))
+    archives = corpus.abstract_archives.where(left)
+    ids = broadcast_if_small(archives.select("archive_id"), BROADCAST_MAX_ROWS)
+    return Corpus(corpus.article_files.where(left), archives, corpus.citation_records.join(ids, "archive_id", "left_semi"))
+
+
 def resumable_export(
     spark: SparkSession, matches: DataFrame, out_dir: str, max_buckets: int | None = None
 ) -> bool:
@@ -85,8 +98,8 @@ def resumable_export(
             stage = f"{out_dir}/_staging/{b}-{uuid.uuid4().hex[:12]}"
             write_json_lines(export_columns(part, MATCH_EXPORT), f"{stage}/matches")
             write_json_lines(export_columns(part, CONTEXT_EXPORT), f"{stage}/contexts")
-            _publish(spark, f"{stage}/matches", f"{out_dir}/matches/bucket={b}")
-            _publish(spark, f"{stage}/contexts", f"{out_dir}/contexts/bucket={b}")
+            publish(spark, f"{stage}/matches", f"{out_dir}/matches/bucket={b}")
+            publish(spark, f"{stage}/contexts", f"{out_dir}/contexts/bucket={b}")
             spark.createDataFrame([(b,)], "bucket int").coalesce(1).write.mode("append").json(f"{out_dir}/_ledger")
     finally:
         kept.unpersist()

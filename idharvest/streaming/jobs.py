@@ -10,30 +10,31 @@ from idharvest.session import fresh_dir, table
 from idharvest.streaming import incremental as INC
 
 
-def _drain(spark: SparkSession, root: str) -> str:
+def _drain(spark: SparkSession, root: str, run: str | None) -> str:
+    """Take in what arrived since the last call with the folder `run` (by default a new one); return its state."""
     rules = load_rules(table(spark, root, "rule_catalog"), ["accessions"])
-    run = fresh_dir(spark, "incremental")
+    run = run or fresh_dir(spark, "incremental")
     stream = INC.listing_stream(spark, f"{root.rstrip('/')}/article_files*.parquet")
     INC.run_incremental_extraction(stream, rules, f"{run}/state", f"{run}/checkpoint")
     return f"{run}/state"
 
 
-def incremental_corpus_extraction(spark: SparkSession, root: str) -> DataFrame:
+def incremental_corpus_extraction(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Accession matches of each article path's newest version, kept up to date from the file stream."""
-    state = _drain(spark, root)
+    state = _drain(spark, root, run)
     return INC.current_matches(spark, state).select(
         "source_path", "publication", "segment_no", "column_no", "token", "token_length", "context",
         "pattern_name", "keyword_in_segment", "excluded",
     )
 
 
-def streaming_token_counts(spark: SparkSession, root: str) -> DataFrame:
+def streaming_token_counts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Running accession token counts over the file stream, corrected when files are revised."""
-    return INC.running_token_counts(spark, _drain(spark, root))
+    return INC.running_token_counts(spark, _drain(spark, root, run))
 
 
-def streaming_daily_matches(spark: SparkSession, root: str) -> DataFrame:
+def streaming_daily_matches(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Accession matches per day of file modification over the file stream."""
-    return INC.daily_matches(spark, _drain(spark, root)).select(
+    return INC.daily_matches(spark, _drain(spark, root, run)).select(
         "day", "pattern_name", F.col("matches").cast("bigint"), F.col("files").cast("bigint")
     )

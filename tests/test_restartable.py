@@ -42,7 +42,7 @@ def test_interrupted_publish_is_completed(spark, scratch_dir):
     nxt = min(b for b in range(DEFAULT_BUCKETS) if b not in done)
     part = m.withColumn("_b", RES.bucket_of(m["source_path"])).where(f"_b = {nxt}")
     RES.write_json_lines(export_columns(part, MATCH_EXPORT), f"{out}/_staging/manual/matches")
-    RES._publish(spark, f"{out}/_staging/manual/matches", f"{out}/matches/bucket={nxt}")
+    RES.publish(spark, f"{out}/_staging/manual/matches", f"{out}/matches/bucket={nxt}")
     assert resumable_export(spark, m, out)
     want = sorted(tuple(r) for r in export_columns(m, MATCH_EXPORT).collect())
     assert sorted(tuple(r) for r in read_export(spark, out).collect()) == want
@@ -99,3 +99,36 @@ def test_streaming_extraction_with_revisions_and_late_rows(spark, scratch_dir):
     # A third run with nothing new changes nothing.
     INC.run_incremental_extraction(stream(), [RHEA], state, ckpt)
     assert sorted((r.source_path, r.token) for r in INC.current_matches(spark, state).collect()) == final
+
+
+def test_restarted_export_extracts_only_unfinished_files(spark, sf0001, scratch_dir):
+    from idharvest import jobs
+    from idharvest.plans import resumable as RES
+    from idharvest.sources.corpus import Corpus
+
+    want = jobs.resumable_corpus_export(spark, sf0001)
+    out, corpus = f"{scratch_dir}/export", Corpus.load(spark, sf0001)
+    resumable_export(spark, jobs._matches(spark, sf0001, ["accessions"]), out, max_buckets=5)
+    left = RES.unfinished_files(spark, corpus, out)
+    assert 0 < left.article_files.count() < corpus.article_files.count()
+    assert 0 < left.citation_records.count() < corpus.citation_records.count()
+    got = jobs.resumable_corpus_export(spark, sf0001, out)
+    assert want.count() > 0 and want.exceptAll(got).count() == got.exceptAll(want).count() == 0
+
+
+def test_stopped_citation_merge_leaves_the_table_as_it_was(spark, sf0001, scratch_dir, monkeypatch):
+    import pytest
+
+    from idharvest import jobs
+    from idharvest.plans import maintenance as M
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    want = sorted(tuple(r) for r in jobs.current_citations(spark, sf0001).collect())
+    state = f"{scratch_dir}/citations"
+    for _ in range(2):  # the first merge is stopped, then one that finds a table
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(M, "publish", stop)
+            jobs.current_citations(spark, sf0001, state)
+        assert want and sorted(tuple(r) for r in jobs.current_citations(spark, sf0001, state).collect()) == want
