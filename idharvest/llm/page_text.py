@@ -3,7 +3,8 @@
 Every element of a page gets a digest of its whole subtree. Spark counts on how many pages of
 a host each digest occurs, and subtrees found on many of them are deleted as template. What
 a single page tells is used too: elements made for navigation, notices, forms or comments are left
-out, and if a page marks its article, the text is that of the article.
+out, and if a page marks its article, the text is that of the article. Names such as `no-sidebar` also
+stand on elements around the article, so what holds the article stays.
 """
 
 from __future__ import annotations
@@ -29,11 +30,14 @@ TOKEN = re.compile(
     r"|<(?P<bad_end>/?)(?P<bad_name>[a-z][^\s/>]*+)[^>]*+(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
-HINTS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav|navbar|navigation|complementary"""
-    r"""|contentinfo|breadcrumbs?|cookies?|consent|gdpr|notice|newsletter|subscribe|pop-?up|modal|comments?|disqus|replies|share|sharing|social|related|footer)(?![a-z])""",
-    re.I,
+NAMES = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav|navbar|navigation|complementary|contentinfo|breadcrumbs?|cookies?|consent|gdpr"
+    r"|notice|newsletter|subscribe|pop-?up|modal|comments?|disqus|replies|share|sharing|social|related|footer"
 )
+HINTS = re.compile(rf"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:{NAMES})(?![a-z])""", re.I)
+WHOLE_NAME = re.compile(NAMES, re.I)
+REPLIES = re.compile("comments?|disqus|replies", re.I)  # their articles are not that of the page
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 SKIPPED = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
@@ -50,6 +54,7 @@ class Element:
     parent: Element | None
     skipped: bool = False
     in_article: bool = False
+    attributes: str = ""
     parts: list[bytes] = field(default_factory=list)
     has_text: bool = False
     digest: int = 0
@@ -63,6 +68,13 @@ class Element:
     def may_be_template(self) -> bool:
         return self.has_text and self.name not in WHOLE and not (self.in_article and self.name in PROSE)
 
+    def is_called(self, names: re.Pattern[str]) -> bool:
+        """Whether a whole class, role or id is one of `names`. In sections and running text, ids are link targets and say nothing."""
+        found = NAMED.findall(self.attributes)
+        if self.name == "section" or self.name in PROSE:
+            found = [x for x in found if x[0].lower() != "id"]
+        return any(names.fullmatch(name) for _, *values in found for name in "".join(values).split())
+
 
 def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """The elements of a page in the order of their ends, and its pieces of text; a line end stands between blocks."""
@@ -108,25 +120,69 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
                 break
         parent = open_[-1]
         inside = parent.in_article or name in ("article", "main")
-        skipped = name in SKIPPED or name == "header" and not inside or name not in WHOLE and bool(HINTS.search(token["rest"] or ""))
-        open_.append(Element(name, parent, skipped, inside))
+        element = Element(name, parent, name in SKIPPED or name == "header" and not inside, inside, token["rest"] or "")
+        if not element.skipped and name not in WHOLE and HINTS.search(element.attributes):
+            element.skipped = not inside or element.is_called(WHOLE_NAME)
+        open_.append(element)
     add(unescape(html[at:]))
     close_to(0)
     return elements, pieces
 
 
-def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
-    """The text of a page without what it marks as no part of the article, and without subtrees of the template."""
-    elements, pieces = parse(html)
+def _left_out(elements: list[Element], template: frozenset[int], kept: frozenset[int] = frozenset()) -> dict[int, bool]:
+    """For each element, by id(), whether it is left out; those in `kept` are not skipped."""
     gone: dict[int, bool] = {}
     for element in reversed(elements):  # parents end after their children
         above = element.parent is not None and gone[id(element.parent)]
-        gone[id(element)] = above or element.skipped or element.digest in template and element.may_be_template()
+        gone[id(element)] = above or element.skipped and id(element) not in kept or element.digest in template and element.may_be_template()
+    return gone
+
+
+def _text(elements: list[Element], pieces: list[tuple[Element, str]], gone: dict[int, bool]) -> str:
     article = any(e.in_article and e.has_text and not gone[id(e)] for e in elements)
     text = "".join(t if t == "\n" or not gone[id(e)] and (e.in_article or not article) else "" for e, t in pieces)
     return SPACE.sub(" ", text).strip(" ")
 
 
+def _around_article(elements: list[Element], pieces: list[tuple[Element, str]], template: frozenset[int], gone: dict[int, bool], n_left: int) -> frozenset[int]:
+    """The skipped elements around the page's article, if it is left out with them.
+
+    Teasers and replies are marked as articles too. So the longest one counts, if it is longer than all
+    that is left, or if the page marks no other and nothing around it is wholly called a side matter.
+    """
+    holder: dict[int, int] = {}  # the innermost article around an element, 0 if it is left out there
+    for e in reversed(elements):
+        out = e.skipped or e.digest in template and e.may_be_template()
+        holder[id(e)] = id(e) if e.name in ("article", "main") else 0 if out or e.parent is None else holder[id(e.parent)]
+    size = dict.fromkeys(holder.values(), 0)
+    for e, text in pieces:
+        size[holder[id(e)]] += len(text.strip())
+    marked = [e for e in elements if e.name in ("article", "main") and size.get(id(e))]
+    article = max(marked, key=lambda e: size[id(e)], default=None)
+    if article is None or not gone[id(article)]:
+        return frozenset()
+    around, above = [], article.parent
+    while above is not None:
+        if above.skipped:
+            around.append(above)
+        above = above.parent
+    only = len(marked) == 1 and not any(e.name in SKIPPED or e.is_called(WHOLE_NAME) for e in around)
+    longest = size[id(article)] > n_left and not any(e.is_called(REPLIES) for e in around)
+    return frozenset(map(id, around)) if only or longest else frozenset()
+
+
+def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
+    """The text of a page without what it marks as no part of the article, and without subtrees of the template."""
+    elements, pieces = parse(html)
+    gone = _left_out(elements, template)
+    text = _text(elements, pieces, gone)
+    if any(gone[id(e)] and e.has_text and e.name in ("article", "main") for e in elements):
+        around = _around_article(elements, pieces, template, gone, len(text))
+        if around:
+            text = _text(elements, pieces, _left_out(elements, template, around))
+    return text
+
+
 def host_of(url: Column) -> Column:
     """The host of a URL in lower case; empty if there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))

@@ -16,6 +16,23 @@ def test_main_text_of_one_page():
     assert main_text("") == "" and main_text("plain  text") == "plain text" and main_text("<p>cut <b") == "cut"
 
 
+def test_names_around_and_in_an_article_keep_its_text():
+    around = "<div>A line that is not of the article</div><div class='{}'><article><p>Text</p></article><div class=sidebar>side</div></div>"
+    for name in ("content-sidebar-wrap", "no-sidebar", "has-menu wide", "related-layout"):
+        assert main_text(around.format(name)) == "Text"
+    assert main_text("<div class='sidebar'><main>Text</main></div>") == "Text"
+    inside = "<article><section id='related-work'><h2 id='share'>Related</h2>work</section><section id=menu>and</section><div class='menu-card'>food</div><div class='x share'>tweet</div></article>"
+    assert main_text(inside) == "Related work and food"
+
+
+def test_teasers_and_replies_are_not_the_article():
+    teasers = "<div class='related-posts'><article>One</article><article>Two</article></div>"
+    assert main_text("<div>The text of a page without marks</div>" + teasers) == "The text of a page without marks"
+    assert main_text("<article>The text</article>" + teasers) == "The text"
+    assert main_text("<main>Short<div id='comments' class='comments-area'><article>A long reply</article></div></main>") == "Short"
+    assert main_text("<p>The text</p><aside><article>One</article></aside>") == "The text"
+
+
 def test_template_of_a_site_is_removed(spark):
     page = lambda k: f"<body><div><p>Welcome to our site</p></div><div><p>Text number {k}</p><p>more</p></div></body>"
     rows = [(k, f"http://a.example/{k}", page(k), "x") for k in range(20)] + [(50, "http://b.example/", page(50), "x"), (51, None, None, "x")]
