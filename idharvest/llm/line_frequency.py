@@ -3,6 +3,11 @@
 A line that many documents of one host hold is part of the site, not of the text. Lines are
 compared by a hash of their trimmed lower-case form. Those above the limit are removed, and a
 document that loses most of its text with them is rejected.
+
+The limit follows from how often a host's lines occur. Nearly all are in one document, and their
+counts hardly spread further in a larger host, so a line on a small share of a large host stands out
+as well. In a small host with little but template, the template is the spread; there a share of
+the documents is the limit.
 """
 
 from __future__ import annotations
@@ -15,8 +20,10 @@ WORD = "[^\\x20\\x09-\\x0D]+"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MIN_DOCUMENTS = 20  # a line in no more documents of a host is never removed
-MAX_SHARE = 0.05  # nor one in no more than this share of them
+MIN_DOCUMENTS = 10  # a line in no more documents of a host is never removed
+MIN_SHARE = 0.001  # nor one in no more than this share of them: large hosts repeat phrases and whole texts by chance
+MAX_SHARE = 0.05  # one in more than this share of them always is
+MAX_SPREAD = 10  # and so is one so many standard deviations above the mean, in logarithms of the counts
 MIN_LEFT = 0.5  # of the characters in distinct lines
 
 
@@ -53,6 +60,18 @@ def _normal(line: Column) -> Column:
     return F.lower(F.btrim(line, F.lit(SPACE)))
 
 
+def _limits(counts: DataFrame, hosts: DataFrame, max_share: float) -> DataFrame:
+    """(_host, _limit): the number of documents above which a line recurs, from the counts of the lines below `max_share`."""
+    alike = counts.groupBy("_host", "_held").agg(F.count(F.lit(1)).alias("_n"))  # few rows for each host
+    share = max_share * F.col("_documents")
+    log = F.when(F.col("_held") <= F.greatest(share, F.lit(1)), F.log("_held"))
+    n = F.when(log.isNotNull(), F.col("_n"))
+    sums = alike.join(hosts, "_host").groupBy("_host", "_documents").agg(F.sum(n).alias("_n"), F.sum(n * log).alias("_sum"), F.sum(n * log * log).alias("_squares"))
+    mean = F.col("_sum") / F.col("_n")
+    spread = F.sqrt(F.greatest(F.col("_squares") / F.col("_n") - mean * mean, F.lit(0.0)))
+    return sums.select("_host", F.greatest(MIN_SHARE * F.col("_documents"), F.least(share, F.exp(mean + MAX_SPREAD * spread))).alias("_limit"))
+
+
 def frequent_lines(docs: DataFrame, host: str, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE) -> tuple[DataFrame, DataFrame]:
     """The distinct lines of each row as (_key, _host, _line, _chars), and (_host, _line) of those above a host's limits.
 
@@ -64,8 +83,9 @@ def frequent_lines(docs: DataFrame, host: str, min_documents: int = MIN_DOCUMENT
     hosts = docs.groupBy(host_name.alias("_host")).agg(F.count(F.lit(1)).alias("_documents"))
     lines = docs.select(F.xxhash64("doc_id", text).alias("_key"), host_name.alias("_host"), F.explode(distinct).alias("_text")).where("_text <> ''")
     lines = lines.select("_key", "_host", F.xxhash64("_text").alias("_line"), F.length("_text").alias("_chars"))
-    counts = lines.groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_held")).where(F.col("_held") > min_documents)
-    return lines, counts.join(hosts, "_host").where(F.col("_held") > max_share * F.col("_documents")).select("_host", "_line")
+    counts = lines.groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_held"))
+    often = counts.where(F.col("_held") > min_documents).join(_limits(counts, hosts, max_share), "_host")
+    return lines, often.where(F.col("_held") > F.col("_limit")).select("_host", "_line")
 
 
 def without_frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:

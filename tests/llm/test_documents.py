@@ -69,6 +69,14 @@ def test_frequent_lines_are_removed_from_a_host(spark):
     assert got[200].text == "menu  home" and got[200]._left == 1
 
 
+def test_lines_on_a_small_share_of_a_large_host_are_removed(spark):
+    shares = {"on all": 1, "on 4 %": 25, "on 2 %": 50, "on 1 %": 100, "on 8 documents": 375}
+    rows = [(k, "\n".join([f"own text number {k}", *(line for line, n in shares.items() if k % n == 0)]), "a") for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    left = {line for r in line_frequency.without_frequent_lines(docs).collect() for line in r.text.split("\n")}
+    assert left == {f"own text number {k}" for k in range(3000)} | {"on 8 documents"}
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(3)
     prose = lambda n: [f"w{rng.randrange(500)}" for _ in range(n)]
