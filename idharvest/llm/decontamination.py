@@ -8,6 +8,7 @@ The pairs found are then compared exactly, by the weighted Jaccard similarity of
 
 A window can only reach the threshold if it has that share of an item's shingles, so windows
 with fewer shingles that occur in any item are passed over before the fingerprints are made.
+A document somewhat shorter than an item can be that item cut short: it is one window as a whole.
 """
 
 from __future__ import annotations
@@ -99,16 +100,17 @@ class Benchmark:
         counts = np.r_[0, np.cumsum(shared)]
         best = {}
         for length, (items, _, _) in self.by_length.items():
-            if length > len(members):
+            width = min(length, len(members))
+            if width * 100 < percent * length:
                 break
-            starts = np.flatnonzero((counts[length:] - counts[:-length]) * (100 + percent) >= 2 * percent * length)
+            starts = np.flatnonzero((counts[width:] - counts[:-width]) * (100 + percent) >= percent * (width + length))
             for some in np.split(starts, range(WINDOWS_AT_ONCE, len(starts), WINDOWS_AT_ONCE)) if len(starts) else []:
-                windows = members[some[:, None] + np.arange(length)]
+                windows = members[some[:, None] + np.arange(width)]
                 for window, item, distance in zip(*self.within_radius(fingerprints(windows), length), strict=True):
                     item = int(items[item])
                     similarity = weighted_similarity(windows[window], self.sets[item])
                     if similarity * 100 >= percent and similarity > best.get(item, (0,) * 5)[4]:
-                        best[item] = item, int(some[window]), length + self.size - 1, int(distance), similarity
+                        best[item] = item, int(some[window]), width + self.size - 1, int(distance), similarity
         return list(best.values())
 
 
@@ -174,7 +176,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WORDS,
 
     One row for each document and item: (doc_id, item_id, first_word, n_words, distance, similarity) of
     the most similar window, the first of several; A to Z count as lower case. Windows have the item's
-    number of words. Similarity is that of the `size`-word shingles, `percent` / 100 at least. Null texts
+    number of words, or all words of a shorter document. Similarity is that of the `size`-word shingles, `percent` / 100 at least. Null texts
     and those of fewer than `size` words match nothing. Repeated documents are found once for each row;
     repeated items count once. An empty table on either side gives an empty result.
     """

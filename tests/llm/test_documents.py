@@ -92,6 +92,15 @@ def test_benchmark_passages(spark):
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_documents_that_are_an_item_cut_short(spark):
+    item = [f"w{k}" for k in range(64)]
+    rows = [(1, " ".join(item[:-4])), (2, " ".join(item[5:])), (3, " ".join(item[:-20])), (4, " ".join(item[:-1]))]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    got = {r.doc_id: (r.item_id, r.first_word, r.n_words, r.similarity) for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    assert got == {1: (7, 0, 60, 56 / 60), 2: (7, 0, 59, 55 / 60), 4: (7, 0, 63, 59 / 60)}
+    assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [3]
+
+
 def components(rows) -> dict[int, tuple[int, int]]:
     sets = {}
     for doc_id, text, *_ in rows:
