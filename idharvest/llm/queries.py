@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idharvest.llm import decontamination, line_dedup, line_frequency, ngram_join, page_text, quality_classifier, repeated_text, source_mix, token_counts
+from idharvest.llm import (
+    decontamination,
+    license_scan,
+    line_dedup,
+    line_frequency,
+    ngram_join,
+    page_text,
+    quality_classifier,
+    repeated_text,
+    source_mix,
+    token_counts,
+    whitening,
+)
 from idharvest.session import table
 
 
@@ -63,3 +75,27 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """How many tokens has each document? `tokenizer` is a definition's path, by default byte_bpe_50k.json in TOKENIZER_DIR."""
     return token_counts.count_tokens(table(spark, root, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Where does each embedding lie along the leading components, in standard deviations?"""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    rows = whitening.transform(vectors, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        F.get(F.array(*map(F.lit, model.explained)).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents name a license or carry its text?"""
+    rows = license_scan.licenses(table(spark, root, "documents"))
+    return rows.withColumnsRenamed({"n_phrases": "n_base", "phrase_labels": "base_labels"})
