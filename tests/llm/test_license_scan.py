@@ -51,7 +51,7 @@ def test_changed_license_texts_are_found_and_parts_are_not(spark, label):
     texts = {
         1: noise + " " + " ".join(words) + " " + noise,
         2: " ".join([*words[:middle], "by", "Ada", "Example", *words[middle:]]),
-        3: " ".join(words[: len(words) // 3]) + " " + noise,
+        3: " ".join(words[-len(words) // 3 :]) + " " + noise,
         4: noise,
     }
     rows = {r["doc_id"]: r for r in _scan(spark, list(texts.items()))}
