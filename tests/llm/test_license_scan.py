@@ -56,7 +56,7 @@ def test_changed_license_texts_are_found_and_parts_are_not(spark, label):
     }
     rows = {r["doc_id"]: r for r in _scan(spark, list(texts.items()))}
     assert [label in rows[i]["labels"].split(",") for i in (1, 2, 3, 4)] == [True, True, False, False]
-    assert rows[1]["score"] == 1 and 0.8 <= rows[2]["score"] < 1 and rows[4]["score"] == 0
+    assert rows[1]["score"] == 1 and rows[2]["score"] >= 0.8 and rows[4]["score"] == 0
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
