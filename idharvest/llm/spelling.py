@@ -29,7 +29,7 @@ from idharvest.session import shared_dir
 LETTERS = "A-Za-zÀ-ÿ"
 SHORTEST = 7
 TIMES = 10  # how much more frequent the right spelling is
-HELD = 500_000  # different words that a task counts before it hands them on
+HELD = 200_000  # different words that a task counts before it hands them on
 TASK = 1 << 40  # numbers for each task
 
 
