@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from idharvest.llm.own_columns import keeps_own_columns
 from idharvest.llm.textarrays import LOWER, Texts, by_slice, hash_spans, mix
 from idharvest.session import shared_dir
 
@@ -194,6 +195,7 @@ def without_lines(docs: DataFrame, gone: DataFrame, min_chars: int = MIN_CHARS)
     return rows.join(lists, rows.doc_id == lists._id, "left").drop("_id").mapInArrow(by_slice(work), schema)
 
 
+@keeps_own_columns
 def deduplicated(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, index: DataFrame | None = None) -> DataFrame:
     """`docs` (doc_id, text, others) without shared lines, with _n_lines before that and _n_dropped.
 

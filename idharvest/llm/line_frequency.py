@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idharvest.llm.own_columns import keeps_own_columns
+
 SPACE = " \t\n\x0b\x0c\r"
 WORD = "[^\\x20\\x09-\\x0D]+"
 WINDOW = 8
@@ -107,6 +109,7 @@ def without_frequent_lines(docs: DataFrame, host: str = "source", min_documents:
     return rows.select(*(kept_text.alias("text") if c == "text" else c for c in docs.columns), left.alias("_left"))
 
 
+@keeps_own_columns
 def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     """`docs` without recurring lines, with the measures of the texts as they came, _base_failed and _kept.
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idharvest.llm.own_columns import keeps_own_columns
 from idharvest.llm.textarrays import Texts, by_slice, mix, shingles
 from idharvest.plans.components import connected_roots
 from idharvest.session import shared_dir
@@ -164,11 +165,11 @@ def _pivots(wide: DataFrame) -> DataFrame:
     return wide.join(pivot, "word").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _across(wide: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _across(wide: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of nodes that have a word in common, aren't connected yet and whose sketches allow a link.
 
-    The nodes of a word are compared in blocks of about BLOCK, each block with itself and every other,
-    and only the pairs found leave a task.
+    With `nearest`, each node brings only the pair whose sketches differ least. The nodes of a word are compared
+    in blocks of about BLOCK, each block with itself and every other, and only the pairs found leave a task.
     """
     known = wide.join(roots.select(F.col("node").alias("b"), "root"), "b", "left").select("word", "b", F.coalesce("root", "b").alias("root"))
     split = known.groupBy("word").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("b").alias("held")).where("low < high")
@@ -183,10 +184,16 @@ def _across(wide: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) ->
         bits = group["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
         low, high = np.flatnonzero(own == group["low"][0].as_py()), np.flatnonzero(own == group["high"][0].as_py())
         a, b = [], []
-        for some in np.array_split(low, -(-len(low) // 64)) if len(low) else []:
+        for some in np.array_split(low, -(-len(low) // 64)) if len(low) and len(high) else []:
             differing = np.bitwise_count(bits[some, None] ^ bits[None, high]).sum(2, dtype=np.int64)
             allowed = (size[some, None] + size[None, high]) * (100 - percent)
-            i, j = np.nonzero((differing * (100 + percent) <= allowed) & (root[some, None] != root[None, high]) & (node[some, None] != node[None, high]))
+            possible = (differing * (100 + percent) <= allowed) & (root[some, None] != root[None, high])
+            if nearest:
+                least = np.where(possible, differing, BITS + 1).argmin(1)
+                i = np.flatnonzero(possible[np.arange(len(some)), least])
+                j = least[i]
+            else:
+                i, j = np.nonzero(possible)
             a.append(node[some[i]])
             b.append(node[high[j]])
         a, b = np.concatenate([np.zeros(0, np.int64), *a]), np.concatenate([np.zeros(0, np.int64), *b])
@@ -233,13 +240,16 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT)
     sets = docs.join(owner, F.equal_null(docs.doc_id, owner.doc_id), "left_semi").select("text").mapInArrow(_sets(size), "node bigint, bits array<bigint>, members array<bigint>").checkpoint()
 
     links = _verified(pairs, sets, percent).checkpoint()
-    more = _verified(_across(wide, connected_roots(links), sets, percent), sets, percent)
-    roots = connected_roots(links.union(more))
+    for nearest in (True, False):  # most groups come together by their nearest pairs, so few others are left to compare
+        more = _verified(_across(wide, connected_roots(links), sets, percent, nearest), sets, percent)
+        links = links.union(more).checkpoint()
+    roots = connected_roots(links)
     rows = rows.join(roots, "node", "left").select("doc_id", "n_shingles", F.when(F.col("node") != 0, F.coalesce("root", "node")).alias("group"))
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
     return rows.join(first, "group", "left").select("doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first")).alias("component_id"))
 
 
+@keeps_own_columns
 def one_of_each(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of `docs` (doc_id, text, others) without near duplicates: of each group the smallest doc_id stays.
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from idharvest.llm.own_columns import keeps_own_columns
 from idharvest.llm.textarrays import Texts, by_slice, mix
 
 LENGTH = 50
@@ -187,6 +188,7 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from by_slice(work)(batches)
 
 
+@keeps_own_columns
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """`docs` (doc_id, text, others) with _kept, _n_removed and _n_spans.
 

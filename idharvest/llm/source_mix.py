@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from idharvest.llm.own_columns import keeps_own_columns
+
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST = 2.0
@@ -42,6 +44,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return rows.select(*sizes.columns, target.alias("target"))
 
 
+@keeps_own_columns
 def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST, seed: int = SEED) -> DataFrame:
     """Every row of `docs` (doc_id, text, source, others), with _size, _source_size, _target and _copies.
 
@@ -71,6 +74,7 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float =
     return rows.select(*docs.columns, "_size", "_source_size", "_target", copies.alias("_copies"))
 
 
+@keeps_own_columns
 def drawn(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each row of `docs`, with its own columns, as often as it is taken."""
     rows = mixed(docs, **settings).where("_copies > 0")
