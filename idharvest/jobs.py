@@ -19,10 +19,14 @@ from idharvest.operators import rank as R
 from idharvest.operators.extract import explode_segments, find_matches, keyword_rule_ids
 from idharvest.operators.rules import Rule, load_rules, rejected_rules, rules_frame, validation_report
 from idharvest.plans import components as C
+from idharvest.plans import contexts as X
 from idharvest.plans import corpus as P
+from idharvest.plans import identifiers as I
 from idharvest.plans import maintenance as M
 from idharvest.plans import reporting as REP
 from idharvest.plans import statistics as S
+from idharvest.plans import variants as V
+from idharvest.plans import withdrawals as W
 from idharvest.session import fresh_dir, shared_dir, table
 from idharvest.sources import corpus as SRC
 
@@ -609,3 +613,48 @@ def resumable_corpus_export(spark: SparkSession, root: str, out: str | None = No
     left = unfinished_files(spark, _corpus(spark, root), out)
     resumable_export(spark, P.corpus_matches(left, _rules(spark, root, ["accessions"])), out)
     return read_export(spark, out)
+
+
+# ---------------------------------------------------------------- identifiers and variants
+
+
+def literature_crossrefs(spark: SparkSession, root: str) -> DataFrame:
+    """Write which valid accessions each current publication cites; return the table read back."""
+    corpus = _corpus(spark, root)
+    matches = I.current_publication_matches(_matches_once(spark, root, LIVE), corpus)
+    out = fresh_dir(spark, "crossrefs")
+    I.crossrefs(matches, table(spark, root, "known_identifiers")).select("accession", "source_path", "record_no", "publication", "mentions").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def rule_precision_by_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each live rule's tokens that a list of valid identifiers confirms, and the rule's rank by it."""
+    rules = _catalog(spark, root).where(F.col("catalog").isin(LIVE))
+    return I.rule_precision(rules, _matches(spark, root, LIVE), table(spark, root, "known_identifiers"))
+
+
+def retracted_citation_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Matches in abstracts whose PMID a later delivery deleted."""
+    rows = W.retracted_matches(_matches(spark, root, LIVE), _corpus(spark, root))
+    return rows.select("source_path", "record_no", "segment_no", "column_no", "pattern_name", "publication", "token", "deletion_archive_id", "withdrawn_at")
+
+
+def catalog_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What the live variant catalog keeps, alters, loses and gains against the older ones."""
+    rules = _rules(spark, root, ["variants_hgvs", "variants_other", "variants"])
+    return V.catalog_changes(_rules_df(spark, rules), P.corpus_matches(_corpus(spark, root), rules), "variants")
+
+
+def protein_variant_index(spark: SparkSession, root: str) -> DataFrame:
+    """Protein substitutions in one form, with their notations, mentions and publications."""
+    catalog = _catalog(spark, root)
+    rules = load_rules(catalog, ["variants"], positions=(1, 5)) + load_rules(catalog, ["variants_hgvs"], positions=(5, 5)) + load_rules(catalog, ["variants_other"], positions=(2, 3))
+    live = F.col("catalog") == "variants"  # its rules 1 and 2 read one-letter codes, 3 to 5 three-letter codes
+    one_letter = F.col("rule_id").isin([i for i, r in enumerate(rules) if r.position <= 2])
+    letters = F.when(live, F.when(one_letter, 1).otherwise(3))
+    return V.protein_variants(P.corpus_matches(_corpus(spark, root), rules), letters)
+
+
+def token_context_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each token, grouped by the words that stand near them."""
+    return X.context_clusters(_matches(spark, root, LIVE), P.corpus_segments(_corpus(spark, root)))
