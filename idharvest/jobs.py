@@ -603,15 +603,17 @@ def revised_article_match_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resumable_corpus_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the accession export in restartable buckets of files; return the match export read back.
+    """Run the accession export so that it can be stopped at any time; return the match export read back.
 
-    Called again with the folder `out` of a stopped run, it goes on where that run ended.
+    Called again with the same folder `out`, it exports the files that the folder lacks: those that a stopped run
+    left, and those that have arrived or changed since.
     """
-    from idharvest.plans.resumable import read_export, resumable_export, unfinished_files
+    from idharvest.plans.resumable import read_export, resumable_export
 
+    shared_dir(spark)
     out = out or fresh_dir(spark, "resumable-export")
-    left = unfinished_files(spark, _corpus(spark, root), out)
-    resumable_export(spark, P.corpus_matches(left, _rules(spark, root, ["accessions"])), out)
+    rules = _rules(spark, root, ["accessions"])
+    resumable_export(spark, _corpus(spark, root), lambda corpus: P.corpus_matches(corpus, rules), out)
     return read_export(spark, out)
 
 

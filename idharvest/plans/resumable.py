@@ -1,21 +1,12 @@
-"""A match export that can be stopped and restarted at any point without losing or doubling rows.
-
-Corpus files are assigned to buckets by a hash of their path; a bucket is the
-unit of progress. A run:
-
-1. reads the ledger of finished buckets and extracts matches only from files
-   of unfinished buckets, once, kept with `persist` for the run;
-2. for each unfinished bucket writes the match and the context export into a
-   fresh staging folder, then publishes each by renaming the staging folder
-   into `matches/bucket=<b>` and `contexts/bucket=<b>` (a folder rename is
-   atomic on HDFS-style file systems, so published folders are always
-   complete); a folder already published by an interrupted run is complete
-   and identical, and is kept;
-3. records the bucket in the ledger.
-
-A stop during step 2 leaves only staging folders (below `_staging`, which
-readers skip); the restart redoes that bucket. Readers take every published
-bucket, so after the final run the output holds every file's rows once.
+"""A match export that can be stopped, restarted and repeated on a growing corpus without losing or doubling rows.
+
+The ledger lists every exported file with its version. A run exports the files of the corpus that the
+ledger lacks, in a few parts. A part has a folder for matches, one for contexts and its share of the
+ledger; they are written to a staging folder and appear together by one rename, so a stop leaves complete
+parts only, and the next run goes on with the files that none of them has.
+
+A part with a file that has changed since is made anew: all of its files are exported again, and
+readers pass over a part as soon as a later one lists any of its files.
 """
 
 from __future__ import annotations
@@ -26,14 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idharvest.session import BROADCAST_MAX_ROWS, broadcast_if_small
-from idharvest.sources.corpus import Corpus
+from idharvest.sources.corpus import ARTICLE_SUFFIXES, Corpus, ends_with_any
 from idharvest.sources.sinks import CONTEXT_EXPORT, MATCH_EXPORT, export_columns, write_json_lines
 
-DEFAULT_BUCKETS = 16
-
+PART_BYTES = 256 << 20  # of corpus files in a part
+MOST_PARTS = 64  # of one run, as each takes a few jobs of its own
 
-def bucket_of(path_col) -> F.Column:
-    return F.pmod(F.xxhash64(path_col), F.lit(DEFAULT_BUCKETS))
+LEDGER = "path string, modified timestamp"
+SCHEMAS = {
+    "matches": "matchedPattern string, matchedPatternLength int, lineNumber int, columnNumber int, publicationName string, patternName string",
+    "contexts": "context string, publicationName string",
+}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,62 +51,80 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
         raise OSError(f"could not publish {staged} to {final}")
 
 
-def finished_buckets(spark: SparkSession, out_dir: str) -> set[int]:
-    """Buckets recorded in the ledger of `out_dir`."""
-    ledger = f"{out_dir}/_ledger"
-    if not path_exists(spark, ledger):
-        return set()
-    return {int(r["bucket"]) for r in spark.read.schema("bucket int").json(ledger).collect()}
+def corpus_files(corpus: Corpus) -> DataFrame:
+    """(path, modified, length) of the newest version of every file that the extraction searches."""
+    articles = corpus.article_files.where(ends_with_any(F.col("path"), ARTICLE_SUFFIXES)).select("path", "modified", "length")
+    archives = corpus.abstract_archives.where(F.col("path").endswith("gz")).select("path", "modified", "length")
+    return articles.unionByName(archives).groupBy("path").agg(F.max("modified").alias("modified"), F.max_by("length", "modified").alias("length"))
+
+
+def _part_numbers(spark: SparkSession, out_dir: str) -> list[int]:
+    fs, folder = _fs(spark, out_dir)
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(name.removeprefix("part=")) for name in names if name.startswith("part="))
+
+
+def _ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(part, path, modified) of all parts, replaced ones included."""
+    if not _part_numbers(spark, out_dir):
+        return spark.createDataFrame([], f"part int, {LEDGER}")
+    files = spark.read.schema(LEDGER).parquet(f"{out_dir}/part=*/files").select("*", "_metadata.file_path")
+    return files.select(F.regexp_extract("file_path", r"/part=(\d+)/files/", 1).cast("int").alias("part"), "path", "modified")
+
+
+def _replaced(ledger: DataFrame) -> DataFrame:
+    """(part) for the parts that have a file which a later part has too."""
+    newest = ledger.groupBy("path").agg(F.max("part").alias("newest"), F.min("part").alias("oldest")).where("newest > oldest")
+    return ledger.join(newest, "path").where("part < newest").select("part").distinct()
+
+
+def pending_files(spark: SparkSession, corpus: Corpus, out_dir: str) -> DataFrame:
+    """(path, modified, length) of the files that `out_dir` lacks, or has in a part with a file that changed since."""
+    files, ledger = corpus_files(corpus), _ledger(spark, out_dir)
+    valid = ledger.join(_replaced(ledger), "part", "left_anti")
+    changed = valid.join(files.select("path", F.col("modified").alias("now")), "path").where("modified <> now").select("part").distinct()
+    return files.join(valid.join(changed, "part", "left_anti"), "path", "left_anti")
 
 
-def unfinished_files(spark: SparkSession, corpus: Corpus, out_dir: str) -> Corpus:
-    """The part of the corpus that `out_dir` doesn't hold yet, so that a restart extracts no finished file again."""
-    done = finished_buckets(spark, out_dir)
-    if not done:
-        return corpus
-    left = ~bucket_of(F.col("path")).isin(sorted(done))
-    archives = corpus.abstract_archives.where(left)
+def pending_corpus(corpus: Corpus, pending: DataFrame) -> Corpus:
+    """The part of the corpus that the pending files make up."""
+    paths = broadcast_if_small(pending.select("path"), BROADCAST_MAX_ROWS)
+    archives = corpus.abstract_archives.join(paths, "path", "left_semi")
     ids = broadcast_if_small(archives.select("archive_id"), BROADCAST_MAX_ROWS)
-    return Corpus(corpus.article_files.where(left), archives, corpus.citation_records.join(ids, "archive_id", "left_semi"))
+    return Corpus(corpus.article_files.join(paths, "path", "left_semi"), archives, corpus.citation_records.join(ids, "archive_id", "left_semi"))
 
 
-def resumable_export(
-    spark: SparkSession, matches: DataFrame, out_dir: str, max_buckets: int | None = None
-) -> bool:
-    """Export `matches` (with source_path) bucket by bucket; return True when every bucket is done.
+def resumable_export(spark: SparkSession, corpus: Corpus, extract, out_dir: str, part_bytes: int = PART_BYTES, max_parts: int | None = None) -> bool:
+    """Export what `extract` finds in the files that `out_dir` lacks; return True when it has all files.
 
-    `max_buckets` stops the run after that many buckets, as an operator would
-    stop it; calling again resumes.
+    `extract` turns a corpus into matches with their source_path. `max_parts` stops the run after that many
+    parts, as an operator would stop it; calling again goes on.
     """
-    done = finished_buckets(spark, out_dir)
-    pending = [b for b in range(DEFAULT_BUCKETS) if b not in done]
-    if not pending:
+    pending = pending_files(spark, corpus, out_dir).checkpoint()
+    size = pending.agg(F.count("path"), F.sum("length")).first()
+    if not size[0]:
         return True
-    kept = matches.withColumn("_bucket", bucket_of(F.col("source_path"))).where(F.col("_bucket").isin(pending))
-    kept = kept.persist()
+    parts = max(1, min(MOST_PARTS, -(-(size[1] or 0) // part_bytes)))
+    share = lambda path: F.pmod(F.xxhash64(path), F.lit(parts))
+    first = max(_part_numbers(spark, out_dir), default=-1) + 1
+    matches = extract(pending_corpus(corpus, pending)).persist()
     try:
-        for n, b in enumerate(pending):
-            if max_buckets is not None and n >= max_buckets:
+        for k in range(parts):
+            if k == max_parts:
                 return False
-            part = kept.where(F.col("_bucket") == b)
-            stage = f"{out_dir}/_staging/{b}-{uuid.uuid4().hex[:12]}"
-            write_json_lines(export_columns(part, MATCH_EXPORT), f"{stage}/matches")
-            write_json_lines(export_columns(part, CONTEXT_EXPORT), f"{stage}/contexts")
-            publish(spark, f"{stage}/matches", f"{out_dir}/matches/bucket={b}")
-            publish(spark, f"{stage}/contexts", f"{out_dir}/contexts/bucket={b}")
-            spark.createDataFrame([(b,)], "bucket int").coalesce(1).write.mode("append").json(f"{out_dir}/_ledger")
+            stage = f"{out_dir}/_staging/{uuid.uuid4().hex[:12]}"
+            own = matches.where(share("source_path") == k)
+            write_json_lines(export_columns(own, MATCH_EXPORT), f"{stage}/matches")
+            write_json_lines(export_columns(own, CONTEXT_EXPORT), f"{stage}/contexts")
+            pending.where(share("path") == k).select("path", "modified").write.parquet(f"{stage}/files")
+            publish(spark, stage, f"{out_dir}/part={first + k}")
     finally:
-        kept.unpersist()
+        matches.unpersist()
     return True
 
 
 def read_export(spark: SparkSession, out_dir: str, which: str = "matches") -> DataFrame:
-    """Rows of every published bucket of the match or context export."""
-    if which == "matches":
-        schema = (
-            "matchedPattern string, matchedPatternLength int, lineNumber int, columnNumber int, "
-            "publicationName string, patternName string"
-        )
-    else:
-        schema = "context string, publicationName string"
-    return spark.read.schema(schema).json(f"{out_dir}/{which}/bucket=*")
+    """Rows of the match or the context export, from all parts that no later one replaces."""
+    replaced = {row.part for row in _replaced(_ledger(spark, out_dir)).collect()}
+    folders = [f"{out_dir}/part={part}/{which}" for part in _part_numbers(spark, out_dir) if part not in replaced]
+    return spark.read.schema(SCHEMAS[which]).json(folders) if folders else spark.createDataFrame([], SCHEMAS[which])

@@ -1,51 +1,71 @@
-"""Jobs that survive stops: the bucketed export and the streaming extraction."""
+"""Jobs that survive stops: the export and the streaming extraction."""
 
 from __future__ import annotations
 
 import os
 from datetime import datetime
 
-from helpers import RHEA, listing
+import pytest
+from helpers import RHEA, citation, corpus
 
-from idharvest.plans.corpus import article_matches
-from idharvest.plans.resumable import DEFAULT_BUCKETS, read_export, resumable_export
-from idharvest.sources.sinks import MATCH_EXPORT, export_columns
+from idharvest.plans import resumable
+from idharvest.plans.corpus import corpus_matches
+from idharvest.plans.resumable import read_export, resumable_export
+from idharvest.sources.sinks import CONTEXT_EXPORT, MATCH_EXPORT, export_columns
 from idharvest.streaming import incremental as INC
 
 
-def _files(spark, n=40):
-    return listing(spark, [(f"/corpus/articles/J{i % 5}/a{i}.txt", f"==== Body\nSee RHEA:{10000 + i} and RHEA:{20000 + i}.") for i in range(n)])
+A, B = [f"/corpus/articles/J{i % 5}/a{i}.txt" for i in range(30)], "/corpus/abstracts/b.xml.gz"
+
+
+def _corpus(spark, numbers, changed=()):
+    """Articles made up for the test, those in `changed` in a second version, and one archive."""
+    text = "==== Body\nSee RHEA:{} and RHEA:{}."
+    files = [(A[i], text.format(10000 + i, 20000 + i), datetime(2026, 1, 1)) for i in numbers]
+    files += [(A[i], text.format(30000 + i, 40000 + i), datetime(2026, 2, 1)) for i in changed]
+    return corpus(spark, files, [(1, B)], [(1, 1, citation("5", ["RHEA:55555 in an abstract"]))])
+
+
+def _export(spark, found, out, **stop):
+    return resumable_export(spark, found, lambda part: corpus_matches(part, [RHEA]), out, part_bytes=100, **stop)
+
+
+def _same(spark, out, found):
+    for which, columns in (("matches", MATCH_EXPORT), ("contexts", CONTEXT_EXPORT)):
+        want = sorted(tuple(r) for r in export_columns(corpus_matches(found, [RHEA]), columns).collect())
+        assert want and sorted(tuple(r) for r in read_export(spark, out, which).collect()) == want
 
 
 def test_stops_and_restarts_give_one_run(spark, scratch_dir):
-    m = article_matches(_files(spark), [RHEA]).withColumnRenamed("segment", "context")
-    want = sorted(tuple(r) for r in export_columns(m, MATCH_EXPORT).collect())
-    out = f"{scratch_dir}/export"
-    runs = 0
-    while not resumable_export(spark, m, out, max_buckets=3):
+    found, out, runs = _corpus(spark, range(30)), f"{scratch_dir}/export", 1
+    while not _export(spark, found, out, max_parts=5):
         runs += 1
-    assert runs == (DEFAULT_BUCKETS - 1) // 3
-    got = sorted(tuple(r) for r in read_export(spark, out).collect())
-    assert got == want
-    assert read_export(spark, out, "contexts").count() == len(want)
+    assert runs > 2
+    _same(spark, out, found)
 
 
-def test_interrupted_publish_is_completed(spark, scratch_dir):
-    m = article_matches(_files(spark, 12), [RHEA]).withColumnRenamed("segment", "context")
+def test_files_that_arrive_or_change_after_a_run_are_exported_by_the_next(spark, scratch_dir):
     out = f"{scratch_dir}/export"
-    resumable_export(spark, m, out, max_buckets=1)
-    # Simulate a stop after the match folder of the next bucket was published
-    # but before its context folder and its ledger entry were written.
-    from idharvest.plans import resumable as RES
+    for found in (_corpus(spark, range(15)), _corpus(spark, range(30)), _corpus(spark, range(30), changed=[2, 20])):
+        assert _export(spark, found, out)
+        _same(spark, out, found)
+    before = sorted(os.listdir(out))
+    assert _export(spark, found, out)
+    assert sorted(os.listdir(out)) == before
 
-    done = RES.finished_buckets(spark, out)
-    nxt = min(b for b in range(DEFAULT_BUCKETS) if b not in done)
-    part = m.withColumn("_b", RES.bucket_of(m["source_path"])).where(f"_b = {nxt}")
-    RES.write_json_lines(export_columns(part, MATCH_EXPORT), f"{out}/_staging/manual/matches")
-    RES.publish(spark, f"{out}/_staging/manual/matches", f"{out}/matches/bucket={nxt}")
-    assert resumable_export(spark, m, out)
-    want = sorted(tuple(r) for r in export_columns(m, MATCH_EXPORT).collect())
-    assert sorted(tuple(r) for r in read_export(spark, out).collect()) == want
+
+def test_a_part_appears_whole_or_not_at_all(spark, scratch_dir, monkeypatch):
+    found, out = _corpus(spark, range(6)), f"{scratch_dir}/export"
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(resumable, "publish", stop)
+        _export(spark, found, out)
+    assert read_export(spark, out).count() == 0
+    assert _export(spark, found, out)
+    _same(spark, out, found)
 
 
 def _write_chunk(spark, folder, name, rows):
@@ -103,22 +123,19 @@ def test_streaming_extraction_with_revisions_and_late_rows(spark, scratch_dir):
 
 def test_restarted_export_extracts_only_unfinished_files(spark, sf0001, scratch_dir):
     from idharvest import jobs
-    from idharvest.plans import resumable as RES
     from idharvest.sources.corpus import Corpus
 
-    want = jobs.resumable_corpus_export(spark, sf0001)
-    out, corpus = f"{scratch_dir}/export", Corpus.load(spark, sf0001)
-    resumable_export(spark, jobs._matches(spark, sf0001, ["accessions"]), out, max_buckets=5)
-    left = RES.unfinished_files(spark, corpus, out)
-    assert 0 < left.article_files.count() < corpus.article_files.count()
-    assert 0 < left.citation_records.count() < corpus.citation_records.count()
+    want = jobs.accession_export(spark, sf0001)
+    out, whole = f"{scratch_dir}/export", Corpus.load(spark, sf0001)
+    resumable_export(spark, whole, lambda part: jobs.P.corpus_matches(part, jobs._rules(spark, sf0001, ["accessions"])), out, part_bytes=50_000, max_parts=2)
+    left = resumable.pending_corpus(whole, resumable.pending_files(spark, whole, out))
+    assert 0 < left.article_files.count() < whole.article_files.count()
+    assert 0 < left.citation_records.count() < whole.citation_records.count()
     got = jobs.resumable_corpus_export(spark, sf0001, out)
     assert want.count() > 0 and want.exceptAll(got).count() == got.exceptAll(want).count() == 0
 
 
 def test_stopped_citation_merge_leaves_the_table_as_it_was(spark, sf0001, scratch_dir, monkeypatch):
-    import pytest
-
     from idharvest import jobs
     from idharvest.plans import maintenance as M
 
