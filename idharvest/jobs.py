@@ -29,6 +29,7 @@ from idharvest.plans import variants as V
 from idharvest.plans import withdrawals as W
 from idharvest.session import fresh_dir, shared_dir, table
 from idharvest.sources import corpus as SRC
+from idharvest.sources.files import read_folder
 
 LIVE = ["accessions", "variants"]
 BUILT_IN = ["accessions", "variants", "variants_hgvs", "variants_other", "refseq"]
@@ -165,6 +166,12 @@ def corpus_extraction(spark: SparkSession, root: str) -> DataFrame:
     return _matches(spark, root, LIVE).select(*MATCH_COLUMNS)
 
 
+def folder_extraction(spark: SparkSession, folder: str, catalog: DataFrame) -> DataFrame:
+    """Every match of the live catalogs in a folder of publications, with no tables prepared."""
+    matches = P.corpus_matches(read_folder(spark, folder), load_rules(catalog, LIVE))
+    return matches.select(*(c for c in MATCH_COLUMNS if c != "record_no"))
+
+
 def cell_line_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Cell-line accessions in article sentences with sentence number and column."""
     rules = _rules(spark, root, ["accessions"], names=["cellosaurus"])

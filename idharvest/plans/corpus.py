@@ -149,6 +149,19 @@ def article_matches(
     return current_version_matches(m, article_files)
 
 
+def abstract_segments(citation_records: DataFrame, rules: list[Rule], parts: str = "last") -> DataFrame:
+    """Abstract documents with the array of their lines and, in `_kw`, the rules whose keyword they hold."""
+    docs = abstract_docs(citation_records, parts).select(
+        "archive_id", "record_no", "publication", "year", T.abstract_lines(F.col("text")).alias("segments")
+    )
+    return docs.withColumn("_kw", keyword_rule_ids(F.col("segments"), rules))
+
+
+def marked_abstract_matches(docs: DataFrame, rules: list[Rule], keep_excluded: bool = False) -> DataFrame:
+    """Ungated matches of `abstract_segments` and, from the same pass, a row without token for each keyword rule present in an abstract."""
+    return find_matches(explode_segments(docs, markers_col="_kw"), rules, keep_excluded=keep_excluded, marker_col="_marker")
+
+
 def abstract_matches(
     corpus: Corpus,
     rules: list[Rule],
@@ -165,23 +178,17 @@ def abstract_matches(
     """
     if gate not in ("file", "publication", "none"):
         raise ValueError("gate must be 'file', 'publication' or 'none'")
-    docs = abstract_docs(spread(corpus.citation_records), parts).select(
-        "archive_id", "record_no", "publication", "year", T.abstract_lines(F.col("text")).alias("segments")
-    )
-    docs = docs.withColumn("_kw", keyword_rule_ids(F.col("segments"), rules))
+    docs = abstract_segments(spread(corpus.citation_records), rules, parts)
     if gate != "file" or all(r.keyword is None for r in rules):
         segs = explode_segments(docs)
         m = find_matches(segs, rules, gate_col="_kw" if gate == "publication" else None, keep_excluded=keep_excluded)
         m = m.drop("_kw")
     else:
-        # One pass gives the matches and, as marker rows, the keyword rules
-        # present in each abstract. The small result is checkpointed to the
-        # shared folder so that the archive-wide presence table and the
-        # matches it gates are both read from it instead of parsing every
-        # record twice.
+        # The small result is checkpointed to the shared folder so that the
+        # archive-wide presence table and the matches it gates are both read
+        # from it instead of parsing every record twice.
         shared_dir(corpus.citation_records.sparkSession)
-        segs = explode_segments(docs, markers_col="_kw")
-        raw = find_matches(segs, rules, keep_excluded=keep_excluded, marker_col="_marker").checkpoint(eager=True)
+        raw = marked_abstract_matches(docs, rules, keep_excluded).checkpoint(eager=True)
         presence = raw.where(F.col("token").isNull()).select("archive_id", "rule_id").distinct()
         m = raw.where(F.col("token").isNotNull()).drop("_marker")
         n_kw = sum(1 for r in rules if r.keyword is not None)

@@ -58,10 +58,14 @@ def corpus_files(corpus: Corpus) -> DataFrame:
     return articles.unionByName(archives).groupBy("path").agg(F.max("modified").alias("modified"), F.max_by("length", "modified").alias("length"))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    fs, folder = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 def _part_numbers(spark: SparkSession, out_dir: str) -> list[int]:
-    fs, folder = _fs(spark, out_dir)
-    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
-    return sorted(int(name.removeprefix("part=")) for name in names if name.startswith("part="))
+    return sorted(int(name.removeprefix("part=")) for name in child_names(spark, out_dir) if name.startswith("part="))
 
 
 def _ledger(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -37,13 +37,18 @@ MATCH_KEY = ["source_path", "modified", "segment_no", "column_no", "pattern_name
 
 
 def listing_stream(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
-    """A stream of listing rows from the Parquet files at `path`: a file, a folder of part files, or a pattern for either.
+    """A stream of listing rows from the Parquet files in the folder `path`.
 
     Files are taken in arrival order, at most `files_per_batch` per micro-batch. Results don't depend on that order.
     """
     return spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def table_pattern(root: str, name: str) -> str:
+    """A pattern for the table `name` below `root` alone, be it a file or a folder; streams take a single file only by a pattern."""
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def _batch_writer(rules: list[Rule], state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"

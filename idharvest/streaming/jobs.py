@@ -1,4 +1,4 @@
-"""Streaming jobs over the file listing, each returning its final result after the stream is drained."""
+"""Streaming jobs over file listings and citation records, each returning its final result after the stream is drained."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from idharvest.operators.rules import load_rules
 from idharvest.session import fresh_dir, table
+from idharvest.streaming import abstracts as ABS
 from idharvest.streaming import incremental as INC
 
 
@@ -14,7 +15,7 @@ def _drain(spark: SparkSession, root: str, run: str | None) -> str:
     """Take in what arrived since the last call with the folder `run` (by default a new one); return its state."""
     rules = load_rules(table(spark, root, "rule_catalog"), ["accessions"])
     run = run or fresh_dir(spark, "incremental")
-    stream = INC.listing_stream(spark, f"{root.rstrip('/')}/article_files*.parquet")
+    stream = INC.listing_stream(spark, INC.table_pattern(root, "article_files"))
     INC.run_incremental_extraction(stream, rules, f"{run}/state", f"{run}/checkpoint")
     return f"{run}/state"
 
@@ -38,3 +39,14 @@ def streaming_daily_matches(spark: SparkSession, root: str, run: str | None = No
     return INC.daily_matches(spark, _drain(spark, root, run)).select(
         "day", "pattern_name", F.col("matches").cast("bigint"), F.col("files").cast("bigint")
     )
+
+
+def streaming_abstract_matches(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Live-rule matches of all abstracts in force, kept up to date from the stream of citation records."""
+    rules = load_rules(table(spark, root, "rule_catalog"), ["accessions", "variants"])
+    archives = table(spark, root, "abstract_archives")
+    run = run or fresh_dir(spark, "abstracts")
+    records = spark.readStream.schema(table(spark, root, "citation_records").schema).option("maxFilesPerTrigger", 1_000)
+    ABS.follow_abstracts(records.parquet(INC.table_pattern(root, "citation_records")), archives, rules, f"{run}/state", f"{run}/checkpoint")
+    columns = ["source_path", "publication", "record_no", "segment_no", "column_no", "token", "token_length", "context", "pattern_name", "keyword_in_segment"]
+    return ABS.current_abstract_matches(spark, f"{run}/state", archives, rules).select(*columns)

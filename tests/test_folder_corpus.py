@@ -8,7 +8,7 @@ import os
 import helpers as H
 
 from idharvest.plans.corpus import corpus_matches
-from idharvest.sources.files import read_folder
+from idharvest.sources.files import cut_records, read_folder
 
 ARTICLE = "==== Front\nRHEA:11111\n==== Body\nCells CVCL_0A1B and RHEA:12345. Then café RHEA:23456.\n==== Refs\nRHEA:99999\n"
 RECORDS = [H.citation("71", ["First RHEA:34567 and\nCVCL_9Z9Z."]), H.citation("72", None), H.citation("73", ["Last RHEA:45678."], cited=["71"])]
@@ -31,6 +31,7 @@ def write(folder, name, data):
 def test_a_folder_gives_the_matches_of_its_tables(spark, scratch_dir):
     deep = write(scratch_dir, "journal a/one+1/article.txt", ARTICLE.encode())
     other = write(scratch_dir, "b.xml", ARTICLE.replace("12345", "54321").encode())
+    hidden = write(scratch_dir, "._one/_two (1)/_a+b=c.txt", ARTICLE.encode())
     write(scratch_dir, "README.md", ARTICLE.encode())
     write(scratch_dir, "upper.TXT", ARTICLE.encode())
     write(scratch_dir, "empty.txt", b"")
@@ -42,7 +43,9 @@ def test_a_folder_gives_the_matches_of_its_tables(spark, scratch_dir):
     assert [r.xml for r in records] == [*RECORDS, DELETED]
     assert {r.archive_id for r in records} == {r.archive_id for r in found.abstract_archives.collect()}
 
-    tables = H.corpus(spark, [(deep, ARTICLE), (other, ARTICLE.replace("12345", "54321"))], [(1, archive)], [(1, k, x) for k, x in enumerate(RECORDS)])
+    names = [path.removeprefix(scratch_dir) for path in (deep, other, hidden, archive)]
+    files = [(names[0], ARTICLE), (names[1], ARTICLE.replace("12345", "54321")), (names[2], ARTICLE)]
+    tables = H.corpus(spark, files, [(1, names[3])], [(1, k, x) for k, x in enumerate(RECORDS)])
     assert matches(found) == matches(tables)
     assert {m[3] for m in matches(found)} == {"CVCL_0A1B", "RHEA:12345", "RHEA:54321", "RHEA:23456", "RHEA:34567", "CVCL_9Z9Z", "RHEA:45678"}
 
@@ -53,3 +56,11 @@ def test_broken_bytes_and_folders_without_archives(spark, scratch_dir):
     assert found.article_files.first().text == "==== Body\nRHEA:12345 �.\n"
     assert found.citation_records.count() == 0
     assert [m[3] for m in matches(found)] == ["RHEA:12345"]
+
+
+def test_records_are_cut_wherever_the_pieces_end():
+    whole = ("<Set>\n" + "\n".join([*RECORDS, DELETED]) + "\n</Set>").encode()
+    for size in (1, 7, 100, 10**6):
+        assert list(cut_records(whole[k : k + size] for k in range(0, len(whole), size))) == [*RECORDS, DELETED]
+    assert list(cut_records([b"<Set>", RECORDS[0][:90].encode()])) == [RECORDS[0][:90]]
+    assert list(cut_records([])) == []
