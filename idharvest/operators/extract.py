@@ -205,15 +205,6 @@ def find_matches(
     )
 
 
-def keyword_presence_pairs(docs: DataFrame, scope_cols: list[str], kw_col: str = "_kw") -> DataFrame:
-    """Distinct (scope, rule_id) pairs whose keyword occurs somewhere in the scope.
-
-    A partial aggregation: each task sends at most one row per pair, so a scope
-    holding a large share of all documents does not overload one task.
-    """
-    return docs.select(*scope_cols, F.explode(kw_col).alias("rule_id")).distinct()
-
-
 def gate_by_scope(
     matches: DataFrame,
     presence: DataFrame,

@@ -61,9 +61,6 @@ def drilled_tokens(ranked: DataFrame, k: int = DRILL_LIMIT) -> DataFrame:
     return ranked.where(F.col("rank") <= k).withColumn("key", token_key(F.col("token")))
 
 
-EXAMPLE_ORDER = ["source_path", "publication", "record_no", "segment_no", "column_no"]
-
-
 def token_examples(drilled: DataFrame, matches: DataFrame, n: int = EXAMPLE_LIMIT, same_rule: bool = False) -> DataFrame:
     """Up to `n` occurrences of each drilled token, in a stable order.
 
@@ -175,13 +172,3 @@ def review_sample_exact(matches: DataFrame, target: int = SAMPLE_TARGET) -> Data
         .where(F.col("_r") <= target)
         .drop("_r")
     )
-
-
-def poisson_tail(lam: float, max_k: int = 40) -> float:
-    """Probability mass above `max_k` for Poisson(lam); documents the truncation in `_poisson`."""
-    term = math.exp(-lam)
-    total = term
-    for j in range(1, max_k + 1):
-        term *= lam / j
-        total += term
-    return max(0.0, 1.0 - total)

@@ -33,8 +33,6 @@ from idharvest.sources.corpus import ARTICLE_SUFFIXES, ends_with_any
 
 LISTING_SCHEMA = "path string, file_name string, modified timestamp, length bigint, text string"
 
-MATCH_KEY = ["source_path", "modified", "segment_no", "column_no", "pattern_name"]
-
 
 def listing_stream(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
     """A stream of listing rows from the Parquet files in the folder `path`.
