@@ -165,11 +165,11 @@ def _pivots(wide: DataFrame) -> DataFrame:
     return wide.join(pivot, "word").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _across(wide: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, nearest: bool) -> DataFrame:
+def _across(wide: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes that have a word in common, aren't connected yet and whose sketches allow a link.
 
-    With `nearest`, each node brings only the pair whose sketches differ least. The nodes of a word are compared
-    in blocks of about BLOCK, each block with itself and every other, and only the pairs found leave a task.
+    The nodes of a word are compared in blocks of about BLOCK, each block with itself and every other,
+    and only the pairs found leave a task. Nodes with several words in common are a pair under the first of them alone.
     """
     known = wide.join(roots.select(F.col("node").alias("b"), "root"), "b", "left").select("word", "b", F.coalesce("root", "b").alias("root"))
     split = known.groupBy("word").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("b").alias("held")).where("low < high")
@@ -177,29 +177,33 @@ def _across(wide: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, ne
     own = F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int")
     rows = known.join(blocks, "word").select("word", "b", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     rows = rows.select("word", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.col("b").alias("node"), "root", "own")
-    rows = rows.join(sets.select("node", F.size("members").alias("n"), "bits"), "node")
+    words = wide.groupBy(F.col("b").alias("node")).agg(F.collect_set("word").alias("words"))
+    rows = rows.join(sets.select("node", F.size("members").alias("n"), "bits").join(words, "node"), "node")
+    rows = rows.withColumn("words", F.filter("words", lambda word: word < F.col("word")))
 
     def compare(group: pa.Table) -> pa.Table:
         node, root, size, own = (group[c].to_numpy() for c in ("node", "root", "n", "own"))
         bits = group["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+        earlier = group["words"].combine_chunks()
+        _, which = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
+        has = np.zeros((len(node), which.max(initial=0) + 1), bool)
+        has[np.repeat(np.arange(len(node)), earlier.value_lengths().to_numpy()), which] = True
+        has = np.packbits(has, axis=1)
         low, high = np.flatnonzero(own == group["low"][0].as_py()), np.flatnonzero(own == group["high"][0].as_py())
         a, b = [], []
-        for some in np.array_split(low, -(-len(low) // 64)) if len(low) and len(high) else []:
+        for some in np.array_split(low, -(-len(low) // 64)) if len(low) else []:
             differing = np.bitwise_count(bits[some, None] ^ bits[None, high]).sum(2, dtype=np.int64)
             allowed = (size[some, None] + size[None, high]) * (100 - percent)
-            possible = (differing * (100 + percent) <= allowed) & (root[some, None] != root[None, high])
-            if nearest:
-                least = np.where(possible, differing, BITS + 1).argmin(1)
-                i = np.flatnonzero(possible[np.arange(len(some)), least])
-                j = least[i]
-            else:
-                i, j = np.nonzero(possible)
-            a.append(node[some[i]])
-            b.append(node[high[j]])
+            i, j = np.nonzero((differing * (100 + percent) <= allowed) & (root[some, None] != root[None, high]))
+            i, j = some[i], high[j]
+            first = np.concatenate([np.zeros(0, bool), *(~(has[i[k : k + 4096]] & has[j[k : k + 4096]]).any(1) for k in range(0, len(i), 4096))])
+            first &= (own[i] != own[j]) | (node[i] < node[j])
+            a.append(node[i[first]])
+            b.append(node[j[first]])
         a, b = np.concatenate([np.zeros(0, np.int64), *a]), np.concatenate([np.zeros(0, np.int64), *b])
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    return rows.groupBy("word", "low", "high").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return rows.groupBy("word", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -240,10 +244,8 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT)
     sets = docs.join(owner, F.equal_null(docs.doc_id, owner.doc_id), "left_semi").select("text").mapInArrow(_sets(size), "node bigint, bits array<bigint>, members array<bigint>").checkpoint()
 
     links = _verified(pairs, sets, percent).checkpoint()
-    for nearest in (True, False):  # most groups come together by their nearest pairs, so few others are left to compare
-        more = _verified(_across(wide, connected_roots(links), sets, percent, nearest), sets, percent)
-        links = links.union(more).checkpoint()
-    roots = connected_roots(links)
+    more = _verified(_across(wide, connected_roots(links), sets, percent), sets, percent)
+    roots = connected_roots(links.union(more))
     rows = rows.join(roots, "node", "left").select("doc_id", "n_shingles", F.when(F.col("node") != 0, F.coalesce("root", "node")).alias("group"))
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
     return rows.join(first, "group", "left").select("doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first")).alias("component_id"))
