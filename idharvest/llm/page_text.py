@@ -23,7 +23,7 @@ from idharvest.llm.textarrays import by_slice
 MIN_PAGES = 10
 MIN_SHARE = 0.2
 
-RAW = "script|style|noscript|template|iframe|textarea|title|svg|math|select|object|xmp"
+RAW = "script|style|noscript|template|iframe|textarea|title|svg|select"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:"[^"]*+"|'[^']*+'|[^>"'])*+)>"""
@@ -39,7 +39,8 @@ WHOLE_NAME = re.compile(NAMES, re.I)
 REPLIES = re.compile("comments?|disqus|replies", re.I)  # their articles are not that of the page
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "math", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+INLINE |= {"mi", "mn", "mo", "mrow", "ms", "mtext", "msub", "msup", "msubsup", "mfrac", "msqrt", "mroot", "mover", "munder"}
 SKIPPED = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
 WHOLE = {"html", "body", "article", "main"}  # never template, whatever they are called
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "th", "tr", "dt", "dd"} | INLINE

@@ -25,6 +25,11 @@ def test_names_around_and_in_an_article_keep_its_text():
     assert main_text(inside) == "Related work and food"
 
 
+def test_formulas_and_embedded_text_stay_in_the_article():
+    page = "<article><p>where <math><mi>x</mi><mo>=</mo><mn>2</mn></math> is the mass</p><object data=a.svg>A drawing</object><xmp>as typed</xmp></article>"
+    assert main_text(page) == "where x=2 is the mass A drawing as typed"
+
+
 def test_teasers_and_replies_are_not_the_article():
     teasers = "<div class='related-posts'><article>One</article><article>Two</article></div>"
     assert main_text("<div>The text of a page without marks</div>" + teasers) == "The text of a page without marks"
