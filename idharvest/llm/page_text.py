@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idharvest.llm.textarrays import by_slice
+from idharvest.session import BROADCAST_MAX_ROWS, broadcast_if_small, shared_dir
 
 MIN_PAGES = 10
 MIN_SHARE = 0.2
+BROADCAST_BYTES = 64 << 20  # templates up to this size go to every executor
+PAGES_A_PART = 20_000  # beyond it, so many pages of a host meet its template in one task
 
 RAW = "script|style|noscript|template|iframe|textarea|title|svg|select"
 TOKEN = re.compile(
@@ -190,7 +193,7 @@ def host_of(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """(_host, _template): digests of the subtrees on at least `min_pages` pages of a host and `min_share` of them.
+    """(_host, _template, _all): digests of the subtrees on at least `min_pages` pages of a host and `min_share` of them, and its pages.
 
     A host's list has at most 1 / `min_share` times as many entries as its pages have elements on average.
     """
@@ -203,7 +206,23 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     counts = rows.select("_host", "html").mapInArrow(by_slice(work, "html"), "_host string, _digest bigint").groupBy("_host", "_digest").agg(F.count(F.lit(1)).alias("_pages"))
     hosts = rows.groupBy("_host").agg(F.count(F.lit(1)).alias("_all"))
     often = counts.where(F.col("_pages") >= min_pages).join(hosts, "_host").where(F.col("_pages") >= min_share * F.col("_all"))
-    return often.groupBy("_host").agg(F.collect_list("_digest").alias("_template"))
+    return often.groupBy("_host").agg(F.collect_list("_digest").alias("_template"), F.max("_all").alias("_all"))
+
+
+def with_templates(rows: DataFrame, templates: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, pages_a_part: int = PAGES_A_PART) -> DataFrame:
+    """`rows` with the `_template` of their `_host`, null if it has none.
+
+    Templates of up to `broadcast_bytes` in all come to the pages, which stay where they are. Beyond that both sides
+    are shuffled, and a large host's pages are split over parts that each get a copy of its template.
+    """
+    size = templates.agg(F.sum(F.octet_length("_host") + 8 * F.size("_template"))).first()[0] or 0
+    if size <= broadcast_bytes:
+        return rows.join(F.broadcast(templates.select("_host", "_template")), "_host", "left")
+    parted = templates.withColumn("_parts", F.ceil(F.col("_all") / pages_a_part).cast("int"))
+    large = broadcast_if_small(parted.where("_parts > 1").select("_host", "_parts"), BROADCAST_MAX_ROWS)
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("_parts", F.lit(1))).cast("int")
+    lists = parted.select("_host", "_template", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    return rows.join(large, "_host", "left").withColumn("_part", part).join(lists, ["_host", "_part"], "left")
 
 
 def _rows(pages: DataFrame) -> DataFrame:
@@ -222,6 +241,7 @@ def extracted(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = M
         texts = [main_text(html, frozenset(known or ())) for html, known in zip(batch.column("html").to_pylist(), lists, strict=True)]
         return pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
-    rows = _rows(pages).join(site_templates(pages, min_pages, min_share), "_host", "left")
+    shared_dir(pages.sparkSession)
+    rows = with_templates(_rows(pages), site_templates(pages, min_pages, min_share).checkpoint())
     texts = rows.select("page_id", "url", "html", "_template").mapInArrow(by_slice(work, "html"), "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -33,7 +33,7 @@ for _k, _members in enumerate(_KINDS):
 
 
 def text_features(batch: pa.RecordBatch, metadata: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed words as (first place of each text, bucket, value), and a row of numbers for each text."""
+    """Hashed words as (first place of each text, bucket, value), and a row of numbers for each text; unknown metadata are NaN."""
     texts = Texts(batch.column("text"))
     words, before = texts.word_hashes()
     n, size, length = len(texts), np.diff(before), np.diff(texts.offsets)
@@ -62,8 +62,8 @@ def text_features(batch: pa.RecordBatch, metadata: tuple[str, ...]) -> tuple[np.
         (again[before[1:]] - again[before[:-1]]) / np.maximum(size, 1),
     ]
     for name in metadata:
-        known = batch.column(name).cast(pa.float64()).fill_null(0).to_numpy(zero_copy_only=False)
-        structure.append(np.log1p(np.maximum(np.nan_to_num(known, nan=0, posinf=0), 0)))
+        known = batch.column(name).cast(pa.float64()).to_numpy(zero_copy_only=False)
+        structure.append(np.log1p(np.maximum(np.where(np.isfinite(known), known, np.nan), 0)))
     return first, bucket, value, np.stack(structure, 1)
 
 
@@ -81,7 +81,7 @@ class FactorisationMachine:
     def rows(self, first: np.ndarray, bucket: np.ndarray, value: np.ndarray, structure: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All features of each text in one list: (first places, features, values)."""
         n, more = structure.shape
-        scaled = np.clip((structure - self.centre) / self.spread, -4, 4) / 2
+        scaled = np.nan_to_num(np.clip((structure - self.centre) / self.spread, -4, 4) / 2)  # what isn't known counts as average
         place = np.r_[np.repeat(np.arange(n), np.diff(first)), np.repeat(np.arange(n), more)]
         order = np.argsort(place, kind="stable")
         features = np.r_[bucket, np.tile(np.arange(BUCKETS, BUCKETS + more), n)][order]
@@ -108,9 +108,9 @@ def fit(examples: pa.RecordBatch, labels: np.ndarray, metadata: tuple[str, ...],
     rng = np.random.default_rng(seed)
     total = BUCKETS + structure.shape[1]
     share = np.clip(labels.mean(), 0.01, 0.99)
-    model = FactorisationMachine(
-        float(np.log(share / (1 - share))), np.zeros(total), rng.normal(0, 0.01, (total, FACTORS)), structure.mean(0), structure.std(0) + 1e-6, metadata
-    )
+    known = np.ma.masked_invalid(structure)
+    centre, spread = (np.ma.filled(x, 0) for x in (known.mean(0), known.std(0)))
+    model = FactorisationMachine(float(np.log(share / (1 - share))), np.zeros(total), rng.normal(0, 0.01, (total, FACTORS)), centre, spread + 1e-6, metadata)
     first, features, values = model.rows(first, bucket, value, structure)
     moments = [np.zeros((total, FACTORS + 1)), np.zeros((total, FACTORS + 1))]
     step = 0

@@ -69,7 +69,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How good is each document's text, by what the labels call good?"""
     docs = table(spark, root, "documents")
-    return quality_classifier.score(docs, quality_classifier.train(docs, table(spark, root, "labels")))
+    return quality_classifier.score(docs, quality_classifier.train(docs, table(spark, root, "labels"), metadata=("n_chars",)))
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

@@ -235,3 +235,12 @@ def test_token_counts(spark, docs, rows):
     with open(path, encoding="utf-8") as file:
         counter = token_counts.TokenCounter(file.read())
     assert counter.count(list(made)).tolist() == [count(t) for t in made]
+
+
+def test_metadata_counts_in_the_quality_score_and_may_be_missing(spark):
+    size = lambda k: None if k % 10 == 9 else float("nan") if k % 10 == 8 else 10.0**6 if k % 2 else 10.0
+    docs = spark.createDataFrame([(k, "the same words", size(k), k % 2) for k in range(400)], "doc_id bigint, text string, size double, quality int")
+    model = quality_classifier.train(docs, docs.select("doc_id", "quality"), metadata=("size",))
+    got = {r.doc_id: r.score for r in quality_classifier.score(docs, model).collect()}
+    large, small = ({got[k] for k in got if k % 10 < 8 and k % 2 == odd} for odd in (1, 0))
+    assert max(small) < 0.5 < min(large) and max(small) < got[8] == got[9] < min(large)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from idharvest.llm.page_text import extracted, main_text
+from idharvest.llm.page_text import extracted, main_text, with_templates
 from idharvest.llm.url_lists import judged_captures
 
 
@@ -46,6 +46,16 @@ def test_template_of_a_site_is_removed(spark):
     assert (got[51].text, got[51].n_chars) == ("", 0)
 
 
+def test_pages_of_a_large_host_meet_its_template_in_parts(spark):
+    pages = spark.createDataFrame([(k, None if k % 7 == 0 else f"u{k}", "x", "large" if k % 3 else f"h{k}") for k in range(90)] * 2, "page_id bigint, url string, html string, _host string")
+    templates = spark.createDataFrame([("large", [1, 2], 120), ("h3", [3], 2), ("other", [4], 1)], "_host string, _template array<bigint>, _all bigint")
+    rows = lambda df: sorted((r.page_id, str(r.url), r._host, r._template) for r in df.collect())
+    expected = sorted((k, str(None if k % 7 == 0 else f"u{k}"), "large" if k % 3 else f"h{k}", [1, 2] if k % 3 else [3] if k == 3 else None) for k in range(90) for _ in (0, 1))
+    split = with_templates(pages, templates, broadcast_bytes=0, pages_a_part=25)
+    assert rows(with_templates(pages, templates)) == rows(split) == expected
+    assert split.where("_host = 'large'").select("_part").distinct().count() == 5
+
+
 def test_captures_are_judged_by_the_list_of_their_time(spark):
     day = lambda d: datetime(2026, 1, d)
     changes = [("bad.example", "x", True, day(5)), ("bad.example", "x", True, day(6)), ("BAD.example", "x", False, day(10)), ("ok.example/in/", "y", True, day(1)), (None, "x", True, day(1))]
