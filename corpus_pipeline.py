@@ -11,7 +11,7 @@ from idharvest.session import fresh_dir, table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, trained on the labelled ones, takes for good."""
-    model = quality_classifier.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    model = quality_classifier.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), metadata=("n_chars",))
     return quality_classifier.accepted(docs, model)
 
 
