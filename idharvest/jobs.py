@@ -21,8 +21,10 @@ from idharvest.operators.rules import Rule, load_rules, rejected_rules, rules_fr
 from idharvest.plans import components as C
 from idharvest.plans import contexts as X
 from idharvest.plans import corpus as P
+from idharvest.plans import curation as CUR
 from idharvest.plans import identifiers as I
 from idharvest.plans import maintenance as M
+from idharvest.plans import releases as REL
 from idharvest.plans import reporting as REP
 from idharvest.plans import statistics as S
 from idharvest.plans import variants as V
@@ -642,6 +644,25 @@ def rule_precision_by_catalog(spark: SparkSession, root: str) -> DataFrame:
     return I.rule_precision(rules, _matches(spark, root, LIVE), table(spark, root, "known_identifiers"))
 
 
+def crossref_release_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Write which cross-references each month adds or removes, in a folder for each release; return the table read back."""
+    out = fresh_dir(spark, "crossref-releases")
+    changes = REL.crossref_changes(_corpus(spark, root), _rules(spark, root, LIVE), table(spark, root, "known_identifiers"))
+    changes.repartition("release").write.partitionBy("release").parquet(out)
+    rows = spark.read.schema("accession string, document string, change string, release date").parquet(out)
+    return rows.select("release", "accession", "document", "change")
+
+
+def misspelt_accessions(spark: SparkSession, root: str) -> DataFrame:
+    """Cited tokens that no list confirms but that are one typing error away from a valid identifier."""
+    return CUR.misspelt_tokens(_matches(spark, root, LIVE), table(spark, root, "known_identifiers"))
+
+
+def keyword_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Words whose presence in a file separates a rule's valid identifiers from its false matches."""
+    return CUR.keyword_candidates(_matches(spark, root, LIVE, gate="none"), P.corpus_segments(_corpus(spark, root)), table(spark, root, "known_identifiers"))
+
+
 def retracted_citation_matches(spark: SparkSession, root: str) -> DataFrame:
     """Matches in abstracts whose PMID a later delivery deleted."""
     rows = W.retracted_matches(_matches(spark, root, LIVE), _corpus(spark, root))
