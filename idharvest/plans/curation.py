@@ -28,7 +28,9 @@ def misspelt_tokens(matches: DataFrame, known: DataFrame) -> DataFrame:
     are equal after at most one character of each is left out, so an equality join on the shortened spellings finds
     all pairs, and the places and characters left out tell errors from chance. Only tokens of rules with a list count.
     """
-    listed = listed_spellings(known)
+    # A spelling gives a row for each of its characters, which Spark's size estimates leave out: a broadcast of a list
+    # of a few MB would take far more of the driver's memory, so the joins with the list are sort-merge joins.
+    listed = listed_spellings(known).hint("merge")
     counts = matches.groupBy(*RULE, "token").agg(F.count(F.lit(1)).alias("mentions")).withColumn("spelling", spelling(F.col("token")))
     counts = counts.join(listed, [*RULE, "spelling"], "left_anti")
     cited = counts.select(*RULE, "spelling").distinct().select(*RULE, "spelling", F.inline(_shortened(F.col("spelling"))))

@@ -6,6 +6,7 @@ import re
 
 from idharvest import jobs
 from idharvest.plans import corpus as P
+from idharvest.plans import curation
 from idharvest.plans import statistics as S
 from idharvest.sources import corpus as SRC
 
@@ -41,6 +42,15 @@ def test_citation_deliveries_shuffle_no_records(spark, sf0001):
     assert not _shuffled(citation_deliveries(SRC.Corpus.load(spark, sf0001)), "xml")
 
 
+def test_typing_errors_need_no_broadcast_of_the_list(spark):
+    matches = spark.createDataFrame([("c", "r", "ab12"), ("c", "r", "ab34")], "catalog string, pattern_name string, token string")
+    known = spark.createDataFrame([("c", "r", "ab13", "AB13"), ("c", "r", "ab34", "AB34")], "catalog string, pattern_name string, token string, accession string")
+    rows = curation.misspelt_tokens(matches, known)
+    assert [tuple(r) for r in rows.collect()] == [("r", "ab12", "AB13", 1, 1)]
+    joins = [line for line in _plan(rows).splitlines() if re.search(r"Join .*(short#|LeftAnti)", line)]
+    assert len(joins) >= 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_readable_paths_are_those_of_the_articles(spark, data_root):
     files = SRC.Corpus.load(spark, f"{data_root}/odd").article_files
     want = SRC.read_articles(files).select("source_path").distinct()
